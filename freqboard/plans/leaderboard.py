@@ -1,0 +1,55 @@
+"""The leaderboard query: one call over stored state, exact or approximate.
+
+``approximate`` (the default) first catches the sketch up with the live log
+(one incremental sketch run), then ranks the candidates, the items of events
+either consumer has recorded plus the items stored by sketch runs, by their
+estimates. ``exact`` sums the stored partial counts and does not catch up
+first, so it reflects the exact runs so far. Both return ``rank, item, cnt``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from freqboard.functions.ranking import DEFAULT_K, leaderboard
+from freqboard.operators.counts import merge_counts
+from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, estimate
+from freqboard.plans import runs
+from freqboard.session import new_work_dir
+from freqboard.sources import ledger as led
+from freqboard.sources.event_log import valid_events
+from freqboard.sources.store import StateStore
+from freqboard.sources.tables import read_table
+
+MODES = ("approximate", "exact")
+
+
+def board(event_files: DataFrame, entries: DataFrame, partial_counts: DataFrame | None,
+          snapshots: DataFrame | None, store: StateStore, mode: str = "approximate", k: int = DEFAULT_K,
+          refresh: bool = True, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """``rank, item, cnt`` from stored state; see the module notes for the two modes."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+    if mode == "exact":
+        return leaderboard(merge_counts(runs.stored_partial_counts(store, partial_counts)), k)
+    if refresh:
+        cells = runs.run_sketch_refresh(event_files, store, entries, snapshots, width, depth)
+    else:
+        cells = runs.current_sketch(store, snapshots, width, depth)
+    all_entries = entries.unionByName(store.ledger().select("consumer", "file_name"))
+    recorded = led.consumed_by_any(valid_events(event_files).select("file_name", "item"), all_entries)
+    candidates = recorded.select("item").unionByName(runs.stored_candidates(store))
+    return leaderboard(estimate(candidates, cells, width, depth, out="cnt"), k)
+
+
+def leaderboard_query(spark: SparkSession, tables_dir: str, mode: str = "approximate", k: int = DEFAULT_K,
+                      refresh: bool = True) -> DataFrame:
+    """The leaderboard over the input tables' history, with a fresh store for this call's runs."""
+    store = StateStore(spark, new_work_dir(spark, "leaderboard"))
+    return board(
+        read_table(spark, tables_dir, "event_files"),
+        led.ledger_entries(read_table(spark, tables_dir, "ingest_ledger")),
+        read_table(spark, tables_dir, "partial_counts"),
+        read_table(spark, tables_dir, "sketch_snapshots"),
+        store, mode, k, refresh,
+    )
