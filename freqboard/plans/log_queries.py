@@ -22,6 +22,13 @@ from freqboard.operators.sketch import (
     sketch_buckets,
     sketch_top_k,
 )
+from freqboard.plans.sql_fragments import (
+    DECODED_LOG_CTE,
+    board_sql,
+    bucket_sql,
+    item_buckets_cte,
+    self_estimates_ctes,
+)
 from freqboard.sources.event_log import decoded_log, rejected_files, scan_live_log, valid_events
 from freqboard.sources.snapshots import dense_sketch
 from freqboard.sources.tables import read_table
@@ -183,3 +190,117 @@ def range_sketch_top_k(spark: SparkSession, tables_dir: str, start: str = DEFAUL
                        end: str = DEFAULT_RANGE_END, k: int = DEFAULT_K) -> DataFrame:
     """``rank, item, cnt``: the sketch board of the events in ``[start, end)``."""
     return timeseries.range_sketch_top_k(_valid(spark, tables_dir), start, end, k)
+
+
+# Reference SQL (DuckDB) stating what the queries above return ---------------------------------
+
+_W = f"WITH {DECODED_LOG_CTE}"
+
+EVENT_LOG_SCAN_SQL = f"{_W} SELECT file_name, payload, landed_at FROM scanned"
+
+EVENT_DECODE_SQL = f"""{_W}
+SELECT file_name, parsed,
+  CASE WHEN parsed THEN item END AS item, CASE WHEN parsed THEN message_id END AS message_id,
+  CASE WHEN parsed THEN event_type END AS event_type,
+  CASE WHEN parsed THEN to_timestamp(event_ts_seconds) END AS event_ts
+FROM decoded"""
+
+EVENT_VALIDATE_SQL = f"{_W} SELECT file_name, item, message_id, event_type, event_ts FROM valid"
+
+EVENT_REJECTS_SQL = f"{_W} SELECT file_name, reason, payload FROM decoded WHERE reason IS NOT NULL"
+
+REJECT_REASONS_SUMMARY_SQL = f"{_W} SELECT coalesce(reason, 'valid') AS outcome, count(*) AS files FROM decoded GROUP BY 1"
+
+EVENT_TYPE_COUNTS_SQL = f"{_W} SELECT event_type, count(*) AS events FROM valid GROUP BY event_type"
+
+DUPLICATE_MESSAGE_IDS_SQL = f"""{_W}
+SELECT message_id, count(*) AS copies, min(file_name) AS first_file FROM valid
+WHERE message_id IS NOT NULL GROUP BY message_id HAVING count(*) >= 2"""
+
+DUPLICATE_PAYLOADS_SQL = f"""{_W}
+SELECT sha256(payload) AS payload_sha256, count(*) AS copies, min(file_name) AS first_file
+FROM scanned GROUP BY payload HAVING count(*) >= 2"""
+
+LATE_EVENTS_SQL = f"""{_W}
+SELECT file_name, item, event_ts, landed_at, CAST(epoch(landed_at) AS BIGINT) - event_ts_seconds AS lag_seconds
+FROM valid WHERE event_ts_seconds IS NOT NULL AND floor(epoch(landed_at)) - event_ts_seconds > 3600"""
+
+EXACT_COUNTS_SQL = f"{_W} SELECT item, count(*) AS cnt FROM valid GROUP BY item"
+
+EXACT_TOP_K_SQL = f"{_W} SELECT item, count(*) AS cnt FROM valid GROUP BY item ORDER BY cnt DESC, item LIMIT 5"
+
+SKETCH_BUCKETS_SQL = f"""{_W}, items AS (SELECT DISTINCT item, 0 AS cnt FROM valid),
+{item_buckets_cte('b', 'items')[1:]}
+SELECT item, row_idx, bucket FROM b"""
+
+_TOTALS = f"{_W}, totals AS (SELECT item, count(*) AS cnt FROM valid GROUP BY item),"
+
+SKETCH_BUILD_SQL = f"""{_TOTALS}
+{item_buckets_cte('b', 'totals')[1:]}
+SELECT row_idx, bucket, CAST(sum(cnt) AS BIGINT) AS cnt FROM b GROUP BY row_idx, bucket HAVING sum(cnt) <> 0"""
+
+SKETCH_ESTIMATE_SQL = f"""{_TOTALS}
+{self_estimates_ctes('totals')[1:]}
+SELECT item, estimate FROM est"""
+
+SKETCH_TOP_K_SQL = f"""{_TOTALS}
+{self_estimates_ctes('totals')[1:]}
+{board_sql('est', 'estimate')}"""
+
+CELL_COLLISION_REPORT_SQL = f"""{_TOTALS}
+{item_buckets_cte('b', 'totals')[1:]}
+SELECT row_idx, bucket, count(*) AS items, CAST(sum(cnt) AS BIGINT) AS cnt FROM b GROUP BY row_idx, bucket"""
+
+SKETCH_ACCURACY_REPORT_SQL = f"""{_TOTALS}
+{self_estimates_ctes('totals')[1:]}
+SELECT item, cnt AS true_cnt, estimate, estimate - cnt AS overcount FROM est"""
+
+SKETCH_ERROR_BOUND_CHECK_SQL = f"""{_TOTALS}
+{self_estimates_ctes('totals')[1:]},
+n AS (SELECT CAST(coalesce(sum(cnt), 0) AS BIGINT) AS events FROM totals)
+SELECT n.events, count(*) AS items, count(*) FILTER (WHERE estimate > cnt) AS overestimated,
+  exp(1) / 1000 * n.events AS bound,
+  count(*) FILTER (WHERE estimate - cnt > exp(1) / 1000 * n.events) AS over_bound
+FROM est, n GROUP BY n.events"""
+
+HEAVY_HITTERS_THRESHOLD_SQL = f"""{_TOTALS}
+{self_estimates_ctes('totals')[1:]}
+SELECT item, estimate AS est FROM est WHERE estimate >= 0.01 * (SELECT sum(cnt) FROM totals)"""
+
+DAILY_EXACT_TOP_K_SQL = f"""{_W},
+daily AS (
+  SELECT CAST(to_timestamp(event_ts_seconds) AT TIME ZONE 'UTC' AS DATE) AS event_day, item, count(*) AS cnt
+  FROM valid WHERE event_ts_seconds IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY event_day ORDER BY cnt DESC, item) AS rank FROM daily)
+SELECT event_day, CAST(rank AS INTEGER) AS rank, item, cnt FROM ranked WHERE rank <= 5"""
+
+HOURLY_SKETCHES_SQL = f"""{_W},
+hourly AS (
+  SELECT to_timestamp(event_ts_seconds // 3600 * 3600) AS event_hour, item, count(*) AS cnt
+  FROM valid WHERE event_ts_seconds IS NOT NULL GROUP BY 1, 2
+),
+b AS (
+  SELECT h.event_hour, h.cnt, r.row_idx, {bucket_sql('h.item', 'r.row_idx', 1000)} AS bucket
+  FROM hourly h, (SELECT CAST(range AS INTEGER) AS row_idx FROM range(5)) r
+)
+SELECT event_hour, row_idx, bucket, CAST(sum(cnt) AS BIGINT) AS cnt FROM b GROUP BY 1, 2, 3"""
+
+RANGE_SKETCH_TOP_K_SQL = f"""{_W},
+totals AS (
+  SELECT item, count(*) AS cnt FROM valid
+  WHERE event_ts_seconds >= epoch(TIMESTAMPTZ '2026-03-23 00:00:00+00')
+    AND event_ts_seconds < epoch(TIMESTAMPTZ '2026-03-30 00:00:00+00')
+  GROUP BY item
+),
+{self_estimates_ctes('totals')[1:]}
+{board_sql('est', 'estimate')}"""
+
+TOPK_OVERLAP_SQL = f"""{_TOTALS}
+{self_estimates_ctes('totals')[1:]},
+e AS (SELECT item, row_number() OVER (ORDER BY cnt DESC, item) AS r FROM est QUALIFY r <= 5),
+s AS (SELECT item, row_number() OVER (ORDER BY estimate DESC, item) AS r FROM est QUALIFY r <= 5)
+SELECT 5 AS k, (SELECT count(*) FROM e) AS exact_items,
+  (SELECT count(*) FROM e JOIN s USING (item)) AS shared,
+  (SELECT count(*) FROM e JOIN s USING (item) WHERE e.r = s.r) = (SELECT count(*) FROM e)
+    AND (SELECT count(*) FROM e) = (SELECT count(*) FROM s) AS same_order"""
