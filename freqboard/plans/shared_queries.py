@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from freqboard.functions.ranking import DEFAULT_K, leaderboard
 from freqboard.operators.counts import exact_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, self_estimates
+from freqboard.plans.sql_fragments import board_sql, self_estimates_ctes
 from freqboard.sources.tables import read_table
 
 NARROW_WIDTH = 64
@@ -91,3 +92,35 @@ def document_word_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
 def document_word_sketch_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``rank, item, cnt``: words ranked by their estimates in the default sketch."""
     return sketch_board(word_items(spark, tables_dir), k)
+
+
+# Reference SQL (DuckDB) stating what the queries above return ---------------------------------
+
+_USERS = "users AS (SELECT CAST(user_id AS VARCHAR) AS item FROM events WHERE user_id IS NOT NULL)"
+_PARTS = "parts AS (SELECT CAST(l_partkey AS VARCHAR) AS item FROM lineitem WHERE l_partkey IS NOT NULL)"
+_WEIGHTED_PARTS = """weighted AS (
+  SELECT CAST(l_partkey AS VARCHAR) AS item, CAST(trunc(l_quantity) AS BIGINT) AS w FROM lineitem
+  WHERE l_partkey IS NOT NULL AND l_quantity IS NOT NULL
+)"""
+_WORDS = """words AS (
+  SELECT w AS item FROM (SELECT unnest(string_split(text, ' ')) AS w FROM documents WHERE text IS NOT NULL)
+  WHERE length(w) > 0
+)"""
+
+
+def _exact(source_cte: str, source: str) -> str:
+    return f"WITH {source_cte}, c AS (SELECT item, count(*) AS cnt FROM {source} GROUP BY item) {board_sql('c')}"
+
+
+def _sketch(source_cte: str, totals: str, width: int = DEFAULT_WIDTH) -> str:
+    return f"WITH {source_cte}, totals AS ({totals}), {self_estimates_ctes('totals', width=width)[1:]} " + board_sql(
+        "est", "estimate"
+    )
+
+
+USER_ACTIVITY_TOP_K_SQL = _exact(_USERS, "users")
+USER_ACTIVITY_SKETCH_TOP_K_SQL = _sketch(_USERS, "SELECT item, count(*) AS cnt FROM users GROUP BY item", NARROW_WIDTH)
+PART_FREQUENCY_TOP_K_SQL = _exact(_PARTS, "parts")
+PART_FREQUENCY_SKETCH_TOP_K_SQL = _sketch(_WEIGHTED_PARTS, "SELECT item, sum(w) AS cnt FROM weighted GROUP BY item")
+DOCUMENT_WORD_TOP_K_SQL = _exact(_WORDS, "words")
+DOCUMENT_WORD_SKETCH_TOP_K_SQL = _sketch(_WORDS, "SELECT item, count(*) AS cnt FROM words GROUP BY item")
