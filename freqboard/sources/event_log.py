@@ -70,9 +70,7 @@ def read_json_dir(spark: SparkSession, path: str, one_event_per_file: bool = Tru
     Spark's JSON writer lays out appended events.
     """
     reader = spark.read.option("pathGlobFilter", "*" + JSON_SUFFIX).option("recursiveFileLookup", "false")
-    if one_event_per_file:
-        reader = reader.option("wholetext", "true")
-    df = reader.text(path)
+    df = reader.text(path, wholetext=one_event_per_file)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.lit(LIVE).alias("folder"),
