@@ -42,6 +42,16 @@ def _string_or_null(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
+def _pin(df: DataFrame, keep: list[str], **named: Column) -> DataFrame:
+    """Evaluate ``named`` once per row and expose them as columns.
+
+    The expressions are produced by a one-row generator, which Catalyst does
+    not inline into later filters or projections, so an expensive parse is
+    evaluated once however many columns and predicates use its result.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in named.items()]))))
+
+
 def decode_events(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the decoded event columns to a DataFrame holding a payload column.
 
@@ -53,23 +63,24 @@ def decode_events(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     p = F.col(payload)
     cols = df.columns
-    staged = df.withColumn("__wrapped", F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))))
-    staged = staged.withColumn("__elements", F.try_variant_get("__wrapped", "$", "array<variant>"))
-    single = F.col("__wrapped").isNotNull() & (F.size("__elements") == 1)
+    staged = _pin(df, cols, __wrapped=F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))))
+    elements = F.try_variant_get("__wrapped", "$", "array<variant>")
+    single = F.col("__wrapped").isNotNull() & (F.size(elements) == 1)
     closed = F.try_parse_json(F.concat(F.lit('{"k":'), p, F.lit("}"))).isNotNull()
-    staged = staged.withColumn("parsed", F.when(single, closed).otherwise(F.lit(False)))
+    parsed = F.when(single, closed).otherwise(F.lit(False))
     first_char = F.substring(F.ltrim(p, F.lit(_JSON_WHITESPACE)), 1, 1)
-    staged = staged.withColumn(
-        "__obj", F.when(F.col("parsed") & (first_char == F.lit("{")), F.col("__elements").getItem(0))
+    staged = _pin(
+        staged, cols,
+        parsed=parsed,
+        __obj=F.when(parsed & (first_char == F.lit("{")), elements.getItem(0)),
     )
-    staged = staged.select(
-        *cols,
-        "parsed",
-        F.col("__obj").isNotNull().alias("__is_object"),
-        F.try_variant_get("__obj", "$.event_id", "variant").alias("__eid"),
-        F.try_variant_get("__obj", "$.message_id", "variant").alias("__mid"),
-        F.try_variant_get("__obj", "$.event_type", "variant").alias("__etype"),
-        F.try_variant_get("__obj", "$.timestamp", "variant").alias("__ts"),
+    staged = _pin(
+        staged, cols + ["parsed"],
+        __is_object=F.col("__obj").isNotNull(),
+        __eid=F.try_variant_get("__obj", "$.event_id", "variant"),
+        __mid=F.try_variant_get("__obj", "$.message_id", "variant"),
+        __etype=F.try_variant_get("__obj", "$.event_type", "variant"),
+        __ts=F.try_variant_get("__obj", "$.timestamp", "variant"),
     )
     eid_kind = F.schema_of_variant("__eid")
     is_number = eid_kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | eid_kind.startswith("DECIMAL")
@@ -78,31 +89,23 @@ def decode_events(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
     ts_num = F.when(F.schema_of_variant("__ts").isin(*_INTEGER_KINDS), F.try_variant_get("__ts", "$", "bigint"))
     ts_seconds = F.when(ts_num.between(MIN_EVENT_SECOND, MAX_EVENT_SECOND), ts_num)
-    decoded = staged.select(
-        *cols,
-        "parsed",
-        "__is_object",
-        eid_kind.alias("__eid_kind"),
-        item.alias("item"),
-        _string_or_null(F.col("__mid")).alias("message_id"),
-        _string_or_null(F.col("__etype")).alias("event_type"),
-        ts_seconds.alias("event_ts_seconds"),
-    )
     reason = (
         F.when(~F.col("parsed"), F.lit(REASON_UNPARSABLE))
         .when(~F.col("__is_object"), F.lit(REASON_NOT_OBJECT))
-        .when(F.col("__eid_kind").isNull() | (F.col("__eid_kind") == F.lit("VOID")), F.lit(REASON_NO_ITEM))
-        .when(F.col("item").isNull(), F.lit(REASON_BAD_ITEM))
+        .when(eid_kind.isNull() | (eid_kind == F.lit("VOID")), F.lit(REASON_NO_ITEM))
+        .when(item.isNull(), F.lit(REASON_BAD_ITEM))
+    )
+    decoded = _pin(
+        staged, cols + ["parsed"],
+        item=item,
+        message_id=_string_or_null(F.col("__mid")),
+        event_type=_string_or_null(F.col("__etype")),
+        event_ts_seconds=ts_seconds,
+        reason=reason,
     )
     return decoded.select(
-        *cols,
-        "parsed",
-        "item",
-        "message_id",
-        "event_type",
-        F.timestamp_seconds("event_ts_seconds").alias("event_ts"),
-        "event_ts_seconds",
-        reason.alias("reason"),
+        *cols, "parsed", "item", "message_id", "event_type",
+        F.timestamp_seconds("event_ts_seconds").alias("event_ts"), "event_ts_seconds", "reason",
     )
 
 

@@ -20,11 +20,12 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freqboard.functions.buckets import bucket, bucket_from_pieces, check_dimensions, digest_pieces
+from freqboard.functions.buckets import bucket_from_hex, bucket_from_slices, check_dimensions, digest_hex, digest_slices
 from freqboard.functions.ranking import DEFAULT_K, leaderboard
+from freqboard.session import materialize
 
 DEFAULT_WIDTH = 1000
 DEFAULT_DEPTH = 5
@@ -36,12 +37,30 @@ BROADCAST_CELL_LIMIT = 4_000_000
 CELL_COLUMNS = ("row_idx", "bucket", "cnt")
 
 
+def with_bucket_array(df: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
+                      item_col: str = "item", out: str = "__b") -> DataFrame:
+    """Add ``out``: ``array<int>`` of the item's bucket in sketch rows 0..depth-1.
+
+    The ``depth`` digests are produced by a one-row generator, so each is
+    computed once and then cut into slices; the optimizer cannot fold the
+    digest back into every slice expression.
+    """
+    check_dimensions(width, depth)
+    cols = df.columns
+    digests = F.array(*[digest_hex(F.col(item_col), F.lit(r)) for r in range(depth)])
+    pinned = df.select(*cols, F.inline(F.array(F.struct(digests.alias("__h")))))
+    buckets = F.array(*[bucket_from_hex(F.col("__h").getItem(r), width) for r in range(depth)])
+    return pinned.select(*cols, buckets.alias(out))
+
+
 def item_buckets(items: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
                  item_col: str = "item") -> DataFrame:
     """One row per input row and sketch row: the input columns plus ``row_idx`` and ``bucket``."""
-    check_dimensions(width, depth)
-    exploded = items.withColumn("row_idx", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))))
-    return exploded.withColumn("bucket", bucket(F.col(item_col), F.col("row_idx"), width))
+    cols = items.columns
+    with_b = with_bucket_array(items, width, depth, item_col)
+    return with_b.select(*cols, F.posexplode("__b").alias("row_idx", "bucket")).withColumn(
+        "row_idx", F.col("row_idx").cast("int")
+    )
 
 
 def sketch_buckets(items: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
@@ -90,20 +109,12 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
     )
 
 
-def _cells_for_lookup(cells: DataFrame, width: int, depth: int) -> DataFrame:
-    c = cells.select("row_idx", "bucket", "cnt")
-    return F.broadcast(c) if width * depth <= BROADCAST_CELL_LIMIT else c
-
-
 def estimate(items: DataFrame, cells: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
              item_col: str = "item", out: str = "estimate") -> DataFrame:
-    """``item, <out>``: each distinct item's smallest cell, a missing cell counting as 0.
-
-    The left join keeps items whose cells are all empty, so they get 0.
-    """
-    buckets = sketch_buckets(items, width, depth, item_col)
-    joined = buckets.join(_cells_for_lookup(cells, width, depth), ["row_idx", "bucket"], "left")
-    return joined.groupBy("item").agg(F.min(F.coalesce(F.col("cnt"), F.lit(0))).cast("bigint").alias(out))
+    """``item, <out>``: each distinct item's smallest cell, a missing cell counting as 0."""
+    distinct = items.select(F.col(item_col).alias("item")).where(F.col("item").isNotNull()).distinct()
+    with_b = with_bucket_array(distinct, width, depth)
+    return lookup_cells(with_b, cells, width, depth, out).select("item", out)
 
 
 def sketch_top_k(candidates: DataFrame, cells: DataFrame, k: int = DEFAULT_K, width: int = DEFAULT_WIDTH,
@@ -123,11 +134,13 @@ def estimates_at_widths(items: DataFrame, widths: list[int], depth: int = DEFAUL
     """
     for w in widths:
         check_dimensions(w, depth)
-    base = items.select(F.col(item_col).alias("item"), F.col(weight_col).alias("weight"))
-    rows = base.withColumn("row_idx", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))))
-    rows = rows.withColumn("pieces", digest_pieces(F.col("item"), F.col("row_idx")))
+    items = materialize(items.select(F.col(item_col).alias("item"), F.col(weight_col).alias("weight")))
+    rows = items.select("item", "weight", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_idx"))
+    rows = rows.select("item", "weight", "row_idx", F.inline(F.array(F.struct(
+        digest_slices(digest_hex(F.col("item"), F.col("row_idx"))).alias("slices")
+    ))))
     per_width = F.array(*[
-        F.struct(F.lit(w).alias("width"), bucket_from_pieces(F.col("pieces"), w).alias("bucket")) for w in widths
+        F.struct(F.lit(w).alias("width"), bucket_from_slices(F.col("slices"), w).alias("bucket")) for w in widths
     ])
     wb = rows.select("item", "weight", "row_idx", F.explode(per_width).alias("wb")).select(
         "item", "weight", "row_idx", F.col("wb.width").alias("width"), F.col("wb.bucket").alias("bucket")
@@ -141,22 +154,53 @@ def estimates_at_widths(items: DataFrame, widths: list[int], depth: int = DEFAUL
     return est
 
 
+def lookup_cells(with_buckets: DataFrame, cells: DataFrame, width: int, depth: int,
+                 out: str = "estimate") -> DataFrame:
+    """Add ``out``, the smallest of each row's cells; ``__b`` holds its bucket per sketch row.
+
+    One broadcast hash join per sketch row looks the cell up where the row
+    already is, so the input is neither exploded nor shuffled again; a cell
+    missing from the sketch reads as 0. Above :data:`BROADCAST_CELL_LIMIT`
+    cells the planner chooses the join strategy instead.
+    """
+    c = cells.select("row_idx", "bucket", F.col("cnt").alias("__cell"))
+    small = width * depth <= BROADCAST_CELL_LIMIT
+    df = with_buckets
+    for r in range(depth):
+        side = c.where(F.col("row_idx") == F.lit(r)).select(
+            F.col("bucket").alias(f"__k{r}"), F.col("__cell").alias(f"__c{r}")
+        )
+        side = F.broadcast(side) if small else side
+        df = df.join(side, F.col("__b").getItem(r) == F.col(f"__k{r}"), "left").drop(f"__k{r}")
+    found = [F.coalesce(F.col(f"__c{r}"), F.lit(0)) for r in range(depth)]
+    est = (found[0] if depth == 1 else F.least(*found)).cast("bigint")
+    return df.withColumn(out, est).drop(*[f"__c{r}" for r in range(depth)])
+
+
 def self_estimates(totals: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
                    weight_col: str = "cnt", out: str = "estimate") -> DataFrame:
     """``item, <weight_col>, <out>``: each item's estimate in the sketch of the same per-item totals.
 
-    ``totals`` holds one row per item. Its buckets feed both the cell
-    aggregate and the lookup, so the input is read and aggregated once and
-    every estimate is taken from the sketch of exactly these items.
+    ``totals`` holds one row per item. Each item is hashed once into its
+    ``depth`` buckets and that table is checkpointed, because it feeds both
+    the cell aggregate and the lookups: the input is read and aggregated once,
+    and every estimate comes from the sketch of exactly these items.
     """
-    buckets = item_buckets(totals.where(F.col("item").isNotNull()), width, depth)
-    cells = (
-        buckets.groupBy("row_idx", "bucket")
-        .agg(F.sum(weight_col).cast("bigint").alias("cell"))
+    hashed = materialize(
+        with_bucket_array(totals.where(F.col("item").isNotNull()).select("item", weight_col), width, depth)
     )
-    cells = F.broadcast(cells) if width * depth <= BROADCAST_CELL_LIMIT else cells
-    return (
-        buckets.join(cells, ["row_idx", "bucket"], "inner")
-        .groupBy("item")
-        .agg(F.first(weight_col).alias(weight_col), F.min("cell").cast("bigint").alias(out))
+    cells = (
+        hashed.select(weight_col, F.posexplode("__b").alias("row_idx", "bucket"))
+        .groupBy("row_idx", "bucket")
+        .agg(F.sum(weight_col).cast("bigint").alias("cnt"))
     )
+    return lookup_cells(hashed, cells, width, depth, out).select("item", weight_col, out)
+
+
+def self_sketch_top_k(events: DataFrame, k: int = DEFAULT_K, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
+                      weight_col: str | None = None) -> DataFrame:
+    """``rank, item, cnt``: the sketch board of ``events``, its own distinct items as candidates."""
+    w = F.lit(1) if weight_col is None else F.col(weight_col)
+    totals = events.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum(w).cast("bigint").alias("weight"))
+    est = self_estimates(totals, width, depth, weight_col="weight", out="cnt")
+    return leaderboard(est.select("item", "cnt"), k)

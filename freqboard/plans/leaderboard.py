@@ -19,7 +19,7 @@ from freqboard.session import new_work_dir
 from freqboard.sources import ledger as led
 from freqboard.sources.event_log import valid_events
 from freqboard.sources.store import StateStore
-from freqboard.sources.tables import read_table
+from freqboard.sources.tables import read_table, spread
 
 MODES = ("approximate", "exact")
 
@@ -47,7 +47,7 @@ def leaderboard_query(spark: SparkSession, tables_dir: str, mode: str = "approxi
     """The leaderboard over the input tables' history, with a fresh store for this call's runs."""
     store = StateStore(spark, new_work_dir(spark, "leaderboard"))
     return board(
-        read_table(spark, tables_dir, "event_files"),
+        spread(read_table(spark, tables_dir, "event_files")),
         led.ledger_entries(read_table(spark, tables_dir, "ingest_ledger")),
         read_table(spark, tables_dir, "partial_counts"),
         read_table(spark, tables_dir, "sketch_snapshots"),

@@ -18,9 +18,9 @@ from freqboard.operators.sketch import (
     DEFAULT_DEPTH,
     DEFAULT_WIDTH,
     build_sketch,
-    estimate,
+    self_estimates,
+    self_sketch_top_k,
     sketch_buckets,
-    sketch_top_k,
 )
 from freqboard.plans.sql_fragments import (
     DECODED_LOG_CTE,
@@ -31,14 +31,14 @@ from freqboard.plans.sql_fragments import (
 )
 from freqboard.sources.event_log import decoded_log, rejected_files, scan_live_log, valid_events
 from freqboard.sources.snapshots import dense_sketch
-from freqboard.sources.tables import read_table
+from freqboard.sources.tables import read_table, spread
 
 DEFAULT_RANGE_START = "2026-03-23T00:00:00Z"
 DEFAULT_RANGE_END = "2026-03-30T00:00:00Z"
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "event_files")
+    return spread(read_table(spark, tables_dir, "event_files"))
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,15 +124,14 @@ def sketch_build(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDT
 def sketch_estimate(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH,
                     depth: int = DEFAULT_DEPTH) -> DataFrame:
     """``item, estimate`` for every distinct valid item."""
-    valid = _valid(spark, tables_dir)
-    return estimate(valid, build_sketch(valid, width, depth), width, depth)
+    est = self_estimates(exact_counts(_valid(spark, tables_dir)), width, depth)
+    return est.select("item", "estimate")
 
 
 def sketch_top_k_query(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, width: int = DEFAULT_WIDTH,
                        depth: int = DEFAULT_DEPTH) -> DataFrame:
     """``rank, item, cnt``: the K items with the largest estimates."""
-    valid = _valid(spark, tables_dir)
-    return sketch_top_k(valid, build_sketch(valid, width, depth), k, width, depth)
+    return self_sketch_top_k(_valid(spark, tables_dir), k, width, depth)
 
 
 def sketch_save(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH,

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from freqboard.functions.ranking import DEFAULT_K, leaderboard
 from freqboard.operators.counts import exact_counts
-from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, self_estimates
+from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, self_sketch_top_k
 from freqboard.plans.sql_fragments import board_sql, self_estimates_ctes
-from freqboard.sources.tables import read_table
+from freqboard.sources.tables import read_table, spread
 
 NARROW_WIDTH = 64
 
@@ -27,10 +27,7 @@ def exact_board(items: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def sketch_board(items: DataFrame, k: int = DEFAULT_K, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
                  weight_col: str | None = None) -> DataFrame:
     """``rank, item, cnt``: sketch board of an ``item`` table; candidates are its distinct items."""
-    w = F.lit(1) if weight_col is None else F.col(weight_col)
-    totals = items.groupBy("item").agg(F.sum(w).cast("bigint").alias("weight"))
-    est = self_estimates(totals, width, depth, weight_col="weight", out="cnt")
-    return leaderboard(est.select("item", "cnt"), k)
+    return self_sketch_top_k(items, k, width, depth, weight_col)
 
 
 def user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +55,7 @@ def word_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each document is split in its own task; tabs, new lines, punctuation,
     case and Unicode form stay inside the words.
     """
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
     words = docs.where(F.col("text").isNotNull()).select(F.explode(F.split("text", " ")).alias("item"))
     return words.where(F.length("item") > 0)
 

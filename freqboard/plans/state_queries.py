@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from freqboard.functions.ranking import DEFAULT_K, leaderboard
 from freqboard.operators import quality
 from freqboard.operators.counts import dedupe_uploads, merge_counts, weighted_counts
-from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, build_sketch, estimate, merge_sketches
+from freqboard.operators.sketch import (
+    DEFAULT_DEPTH,
+    DEFAULT_WIDTH,
+    build_sketch,
+    estimate,
+    merge_sketches,
+    self_sketch_top_k,
+)
 from freqboard.plans.sql_fragments import (
     DECODED_LOG_CTE,
     LEDGER_ENTRIES_CTE,
@@ -25,7 +32,7 @@ from freqboard.session import new_work_dir
 from freqboard.sources import ledger as led
 from freqboard.sources.event_log import scan_live_log, valid_events
 from freqboard.sources.snapshots import load_snapshots, row_totals, snapshot_report
-from freqboard.sources.tables import read_table
+from freqboard.sources.tables import read_table, spread
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -58,7 +65,7 @@ def ledger_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unprocessed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``consumer, file_name``: scanned live files each consumer has not consumed yet."""
-    files = scan_live_log(read_table(spark, tables_dir, "event_files")).select("file_name")
+    files = scan_live_log(spread(read_table(spark, tables_dir, "event_files"))).select("file_name")
     entries = _entries(spark, tables_dir)
     parts = [led.unconsumed(files, entries, c).select(F.lit(c).alias("consumer"), "file_name")
              for c in led.CONSUMERS]
@@ -67,7 +74,7 @@ def unprocessed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, item``: valid live events named in either ledger."""
-    valid = valid_events(read_table(spark, tables_dir, "event_files")).select("file_name", "item")
+    valid = valid_events(spread(read_table(spark, tables_dir, "event_files"))).select("file_name", "item")
     return led.consumed_by_any(valid, _entries(spark, tables_dir))
 
 
@@ -78,13 +85,13 @@ def candidate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gone_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``consumer, file_name``: ledger entries naming no file in the live log."""
-    files = scan_live_log(read_table(spark, tables_dir, "event_files")).select("file_name")
+    files = scan_live_log(spread(read_table(spark, tables_dir, "event_files"))).select("file_name")
     return _entries(spark, tables_dir).join(files, "file_name", "left_anti").select("consumer", "file_name")
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``consumer, pending_files, oldest_pending``: valid live files not yet in each ledger."""
-    valid = valid_events(read_table(spark, tables_dir, "event_files")).select("file_name", "landed_at")
+    valid = valid_events(spread(read_table(spark, tables_dir, "event_files"))).select("file_name", "landed_at")
     entries = _entries(spark, tables_dir)
     parts = []
     for c in led.CONSUMERS:
@@ -206,9 +213,7 @@ def sketch_add_weighted(spark: SparkSession, tables_dir: str, width: int = DEFAU
 
 def weighted_sketch_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``rank, item, cnt``: uploaded items ranked by their weighted-sketch estimates."""
-    uploads = _uploads(spark, tables_dir)
-    cells = build_sketch(uploads, weight_col="plays")
-    return leaderboard(estimate(uploads, cells, out="cnt"), k)
+    return self_sketch_top_k(_uploads(spark, tables_dir), k, weight_col="plays")
 
 
 # Reference SQL (DuckDB) stating what the queries above return ---------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one run's output."""
     return f"{checkpoint_dir(spark)}/freqboard/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back, cutting its lineage.
+
+    Used where one intermediate result feeds two branches of a plan (for
+    example per-item totals feeding both a sketch and its lookups), so the
+    source is scanned and aggregated once, and a lost executor is recovered
+    from the shared folder instead of by recomputing from the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

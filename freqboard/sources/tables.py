@@ -8,3 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``{tables_dir}/{name}.parquet`` as a DataFrame; Spark prunes columns and pushes filters."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than cores.
+
+    A large input arrives as many files and row groups and is returned
+    unchanged. A table stored as a single row group would otherwise be
+    decoded by one task, so it is redistributed round-robin first. Use it
+    before CPU-heavy per-row work such as JSON decoding or text splitting.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
