@@ -58,7 +58,7 @@ def item_buckets(items: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFA
     """One row per input row and sketch row: the input columns plus ``row_idx`` and ``bucket``."""
     cols = items.columns
     with_b = with_bucket_array(items, width, depth, item_col)
-    return with_b.select(*cols, F.posexplode("__b").alias("row_idx", "bucket")).withColumn(
+    return with_b.select(*cols, F.posexplode_outer("__b").alias("row_idx", "bucket")).withColumn(
         "row_idx", F.col("row_idx").cast("int")
     )
 
@@ -142,7 +142,7 @@ def estimates_at_widths(items: DataFrame, widths: list[int], depth: int = DEFAUL
     per_width = F.array(*[
         F.struct(F.lit(w).alias("width"), bucket_from_slices(F.col("slices"), w).alias("bucket")) for w in widths
     ])
-    wb = rows.select("item", "weight", "row_idx", F.explode(per_width).alias("wb")).select(
+    wb = rows.select("item", "weight", "row_idx", F.explode_outer(per_width).alias("wb")).select(
         "item", "weight", "row_idx", F.col("wb.width").alias("width"), F.col("wb.bucket").alias("bucket")
     )
     cells = wb.groupBy("width", "row_idx", "bucket").agg(F.sum("weight").alias("cell"))
@@ -190,7 +190,7 @@ def self_estimates(totals: DataFrame, width: int = DEFAULT_WIDTH, depth: int = D
         with_bucket_array(totals.where(F.col("item").isNotNull()).select("item", weight_col), width, depth)
     )
     cells = (
-        hashed.select(weight_col, F.posexplode("__b").alias("row_idx", "bucket"))
+        hashed.select(weight_col, F.posexplode_outer("__b").alias("row_idx", "bucket"))
         .groupBy("row_idx", "bucket")
         .agg(F.sum(weight_col).cast("bigint").alias("cnt"))
     )

@@ -56,7 +56,7 @@ def word_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     case and Unicode form stay inside the words.
     """
     docs = spread(read_table(spark, tables_dir, "documents").select("text"))
-    words = docs.where(F.col("text").isNotNull()).select(F.explode(F.split("text", " ")).alias("item"))
+    words = docs.where(F.col("text").isNotNull()).select(F.explode_outer(F.split("text", " ")).alias("item"))
     return words.where(F.length("item") > 0)
 
 
