@@ -29,10 +29,13 @@ from freqboard.plans.sql_fragments import (
     item_buckets_cte,
     self_estimates_ctes,
 )
-from freqboard.sources.event_log import decoded_log, rejected_files, scan_live_log, valid_events
+from freqboard.session import materialize, new_work_dir
+from freqboard.sources.event_log import decoded_log, scan_live_log, valid_events
+from freqboard.sources.store import REJECTS, StateStore
 from freqboard.sources.snapshots import dense_sketch
 from freqboard.sources.tables import read_table, spread
 
+SCAN_CONSUMER = "scan"
 DEFAULT_RANGE_START = "2026-03-23T00:00:00Z"
 DEFAULT_RANGE_END = "2026-03-30T00:00:00Z"
 
@@ -59,14 +62,29 @@ def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _quarantine(spark: SparkSession, decoded: DataFrame) -> StateStore:
+    """Store the decoded log's rejects once in a fresh quarantine store."""
+    store = StateStore(spark, new_work_dir(spark, "quarantine"))
+    rejects = decoded.where(F.col("reason").isNotNull()).select("file_name", "reason", "payload")
+    store.append_rejects(rejects, 0, SCAN_CONSUMER)
+    return store
+
+
 def event_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_name, item, message_id, event_type, event_ts`` of every valid event."""
-    return _valid(spark, tables_dir).select("file_name", "item", "message_id", "event_type", "event_ts")
+    """``file_name, item, message_id, event_type, event_ts`` of every valid event.
+
+    The decoded log is written once; the invalid files go to the quarantine
+    table and the valid ones are returned from the same written result.
+    """
+    decoded = materialize(decoded_log(_files(spark, tables_dir)))
+    _quarantine(spark, decoded)
+    return decoded.where(F.col("reason").isNull()).select("file_name", "item", "message_id", "event_type", "event_ts")
 
 
 def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_name, reason, payload`` of every scanned file that is not a valid event."""
-    return rejected_files(_files(spark, tables_dir))
+    """``file_name, reason, payload`` of every scanned file that is not a valid event, as quarantined."""
+    store = _quarantine(spark, decoded_log(_files(spark, tables_dir)))
+    return store.read(REJECTS).select("file_name", "reason", "payload")
 
 
 def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,8 +154,11 @@ def sketch_top_k_query(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
 
 def sketch_save(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH,
                 depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """One row ``width, depth, cells, state``: the live sketch in dense form."""
-    return dense_sketch(spark, build_sketch(_valid(spark, tables_dir), width, depth), width, depth)
+    """One row ``width, depth, cells, state``: the live sketch in dense form, written with its dimensions."""
+    dense = dense_sketch(spark, build_sketch(_valid(spark, tables_dir), width, depth), width, depth)
+    path = new_work_dir(spark, "dense-sketch")
+    dense.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cell_collision_report(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH,
@@ -181,8 +202,18 @@ def daily_exact_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K)
 
 def hourly_sketches(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH,
                     depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """``event_hour, row_idx, bucket, cnt``: one sketch per UTC hour of event time."""
-    return timeseries.hourly_sketches(_valid(spark, tables_dir), width, depth)
+    """``event_hour, row_idx, bucket, cnt``: one sketch per UTC hour of event time.
+
+    The sketches are stored with their dimensions in one folder per UTC day,
+    sorted by hour, so a range of hours reads only its days' folders and the
+    row groups whose hour statistics overlap it.
+    """
+    cells = timeseries.hourly_sketches(_valid(spark, tables_dir), width, depth)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_hour") / 86400).cast("int"))
+    stored = cells.withColumns({"width": F.lit(width), "depth": F.lit(depth), "event_day": day})
+    path = new_work_dir(spark, "hourly-sketches")
+    stored.repartition("event_day").sortWithinPartitions("event_hour").write.partitionBy("event_day").parquet(path)
+    return spark.read.parquet(path).select("event_hour", "row_idx", "bucket", "cnt")
 
 
 def range_sketch_top_k(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE_START,
