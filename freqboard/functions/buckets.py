@@ -73,3 +73,27 @@ def bucket_from_hex(hex_digest: Column, width: int) -> Column:
 def bucket(item: Column, row_idx: Column, width: int) -> Column:
     """bucket(item, row_idx, width) as an int column."""
     return bucket_from_hex(digest_hex(item, row_idx), width)
+
+
+def width_spec(widths: list[int]) -> Column:
+    """``array<struct<width, coefs>>``: each width with its slice coefficients, for :func:`bucket_by_columns`."""
+    for w in widths:
+        check_dimensions(w, 1)
+    return F.array(*[
+        F.struct(F.lit(w).alias("width"), F.array(*[F.lit(c).cast("bigint") for c in slice_coefficients(w)]).alias("coefs"))
+        for w in widths
+    ])
+
+
+def bucket_by_columns(slices: Column, width: Column, coefs: Column) -> Column:
+    """Bucket from digest slices for a width held in a column, with its coefficients in another.
+
+    One small expression serves any number of widths, instead of one
+    expression per width.
+    """
+    w = width.cast("bigint")
+    total = None
+    for j in range(len(_SLICES)):
+        term = ((slices.getItem(j) % w) * coefs.getItem(j)) % w
+        total = term if total is None else total + term
+    return (total % w).cast("int")

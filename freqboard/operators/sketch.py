@@ -23,9 +23,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freqboard.functions.buckets import bucket_from_hex, bucket_from_slices, check_dimensions, digest_hex, digest_slices
+from freqboard.functions.buckets import (
+    bucket_by_columns,
+    bucket_from_hex,
+    check_dimensions,
+    digest_hex,
+    digest_slices,
+    width_spec,
+)
 from freqboard.functions.ranking import DEFAULT_K, leaderboard
 from freqboard.session import materialize
+from freqboard.sources.tables import spread
 
 DEFAULT_WIDTH = 1000
 DEFAULT_DEPTH = 5
@@ -129,49 +137,56 @@ def estimates_at_widths(items: DataFrame, widths: list[int], depth: int = DEFAUL
     """Per-item estimates at several widths from one pass over the digests.
 
     ``items`` holds per-item totals. The digests do not depend on the width,
-    so each item is hashed ``depth`` times and the modulo is taken per width.
-    Returns ``width, item, <weight_col>, estimate``.
+    so each item is hashed ``depth`` times, once, and checkpointed; every
+    width's buckets then follow by integer arithmetic. Returns
+    ``width, item, <weight_col>, estimate``.
     """
     for w in widths:
         check_dimensions(w, depth)
-    items = materialize(items.select(F.col(item_col).alias("item"), F.col(weight_col).alias("weight")))
-    rows = items.select("item", "weight", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_idx"))
-    rows = rows.select("item", "weight", "row_idx", F.inline(F.array(F.struct(
-        digest_slices(digest_hex(F.col("item"), F.col("row_idx"))).alias("slices")
-    ))))
-    per_width = F.array(*[
-        F.struct(F.lit(w).alias("width"), bucket_from_slices(F.col("slices"), w).alias("bucket")) for w in widths
-    ])
-    wb = rows.select("item", "weight", "row_idx", F.explode_outer(per_width).alias("wb")).select(
-        "item", "weight", "row_idx", F.col("wb.width").alias("width"), F.col("wb.bucket").alias("bucket")
-    )
-    cells = wb.groupBy("width", "row_idx", "bucket").agg(F.sum("weight").alias("cell"))
-    total_cells = sum(widths) * depth
-    cells = F.broadcast(cells) if total_cells <= BROADCAST_CELL_LIMIT else cells
-    est = wb.join(cells, ["width", "row_idx", "bucket"], "inner").groupBy("width", "item").agg(
-        F.first("weight").alias(weight_col), F.min("cell").cast("bigint").alias("estimate")
+    base = items.select(F.col(item_col).alias("item"), F.col(weight_col).alias("weight"))
+    digests = F.array(*[digest_hex(F.col("item"), F.lit(r)) for r in range(depth)])
+    pinned = base.select("item", "weight", F.inline(F.array(F.struct(digests.alias("__h")))))
+    sliced = spread(materialize(pinned.select(
+        "item", "weight", F.array(*[digest_slices(F.col("__h").getItem(r)) for r in range(depth)]).alias("__s")
+    )))
+    rows = sliced.select("item", "weight", "__s", F.inline_outer(width_spec(widths)))
+    rows = rows.select("item", "weight", "width", F.array(*[
+        bucket_by_columns(F.col("__s").getItem(r), F.col("width"), F.col("coefs")) for r in range(depth)
+    ]).alias("__b"))
+    cells = (
+        rows.select("width", "weight", F.posexplode_outer("__b").alias("row_idx", "bucket"))
+        .groupBy("width", "row_idx", "bucket")
+        .agg(F.sum("weight").cast("bigint").alias("cnt"))
     )
-    return est
+    est = lookup_cells(rows, cells, sum(widths), depth, keys=("width",))
+    return est.select("width", "item", F.col("weight").alias(weight_col), "estimate")
 
 
 def lookup_cells(with_buckets: DataFrame, cells: DataFrame, width: int, depth: int,
-                 out: str = "estimate") -> DataFrame:
+                 out: str = "estimate", keys: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out``, the smallest of each row's cells; ``__b`` holds its bucket per sketch row.
 
     One broadcast hash join per sketch row looks the cell up where the row
     already is, so the input is neither exploded nor shuffled again; a cell
-    missing from the sketch reads as 0. Above :data:`BROADCAST_CELL_LIMIT`
-    cells the planner chooses the join strategy instead.
+    missing from the sketch reads as 0. ``keys`` name extra columns that
+    select one sketch out of several (for example a width). Above
+    :data:`BROADCAST_CELL_LIMIT` cells the planner chooses the join strategy.
     """
-    c = cells.select("row_idx", "bucket", F.col("cnt").alias("__cell"))
+    # The cells feed one join per sketch row; they are at most width * depth
+    # rows, so they are written once rather than aggregated once per join.
+    c = materialize(cells.select(*keys, "row_idx", "bucket", F.col("cnt").alias("__cell")))
     small = width * depth <= BROADCAST_CELL_LIMIT
     df = with_buckets
     for r in range(depth):
         side = c.where(F.col("row_idx") == F.lit(r)).select(
-            F.col("bucket").alias(f"__k{r}"), F.col("__cell").alias(f"__c{r}")
+            *[F.col(k).alias(f"__{k}{r}") for k in keys],
+            F.col("bucket").alias(f"__k{r}"), F.col("__cell").alias(f"__c{r}"),
         )
         side = F.broadcast(side) if small else side
-        df = df.join(side, F.col("__b").getItem(r) == F.col(f"__k{r}"), "left").drop(f"__k{r}")
+        cond = F.col("__b").getItem(r) == F.col(f"__k{r}")
+        for k in keys:
+            cond = cond & (F.col(k) == F.col(f"__{k}{r}"))
+        df = df.join(side, cond, "left").drop(f"__k{r}", *[f"__{k}{r}" for k in keys])
     found = [F.coalesce(F.col(f"__c{r}"), F.lit(0)) for r in range(depth)]
     est = (found[0] if depth == 1 else F.least(*found)).cast("bigint")
     return df.withColumn(out, est).drop(*[f"__c{r}" for r in range(depth)])
@@ -186,9 +201,9 @@ def self_estimates(totals: DataFrame, width: int = DEFAULT_WIDTH, depth: int = D
     the cell aggregate and the lookups: the input is read and aggregated once,
     and every estimate comes from the sketch of exactly these items.
     """
-    hashed = materialize(
+    hashed = spread(materialize(
         with_bucket_array(totals.where(F.col("item").isNotNull()).select("item", weight_col), width, depth)
-    )
+    ))
     cells = (
         hashed.select(weight_col, F.posexplode_outer("__b").alias("row_idx", "bucket"))
         .groupBy("row_idx", "bucket")

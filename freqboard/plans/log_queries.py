@@ -334,3 +334,33 @@ SELECT 5 AS k, (SELECT count(*) FROM e) AS exact_items,
   (SELECT count(*) FROM e JOIN s USING (item)) AS shared,
   (SELECT count(*) FROM e JOIN s USING (item) WHERE e.r = s.r) = (SELECT count(*) FROM e)
     AND (SELECT count(*) FROM e) = (SELECT count(*) FROM s) AS same_order"""
+
+
+def _width_search_sql(widths: list[int], k: int = 5) -> str:
+    parts = []
+    for w in widths:
+        parts.append(f"""
+  SELECT {w} AS width, e.item, e.cnt, e.estimate FROM (
+    WITH {item_buckets_cte('b', 'totals', width=w)[1:]},
+    cells AS (SELECT row_idx, bucket, sum(cnt) AS cell FROM b GROUP BY row_idx, bucket)
+    SELECT b.item, any_value(b.cnt) AS cnt, CAST(min(c.cell) AS BIGINT) AS estimate
+    FROM b JOIN cells c USING (row_idx, bucket) GROUP BY b.item
+  ) e""")
+    union = "\n  UNION ALL".join(parts)
+    return f"""{_TOTALS}
+est AS ({union}
+),
+sboard AS (
+  SELECT width, item, estimate, row_number() OVER (PARTITION BY width ORDER BY estimate DESC, item) AS r FROM est
+),
+eboard AS (SELECT item, cnt, row_number() OVER (ORDER BY cnt DESC, item) AS r FROM totals),
+cmp AS (
+  SELECT s.width, bool_and(s.item = e.item AND s.estimate = e.cnt) AS same
+  FROM sboard s JOIN eboard e USING (r) WHERE r <= {k} GROUP BY s.width
+)
+SELECT CAST(o.width AS INTEGER) AS width, o.overestimated, coalesce(cmp.same, true) AS matches
+FROM (SELECT width, count(*) FILTER (WHERE estimate > cnt) AS overestimated FROM est GROUP BY width) o
+LEFT JOIN cmp USING (width)"""
+
+
+SKETCH_WIDTH_SEARCH_SQL = _width_search_sql(accuracy.SEARCH_WIDTHS)

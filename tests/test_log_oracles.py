@@ -31,6 +31,7 @@ CASES = [
     (q.hourly_sketches, q.HOURLY_SKETCHES_SQL),
     (q.range_sketch_top_k, q.RANGE_SKETCH_TOP_K_SQL),
     (q.topk_overlap, q.TOPK_OVERLAP_SQL),
+    (q.sketch_width_search, q.SKETCH_WIDTH_SEARCH_SQL),
 ]
 
 
