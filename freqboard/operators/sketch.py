@@ -117,6 +117,28 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
     )
 
 
+class DimensionMismatch(ValueError):
+    """Sketches of different width or depth cannot be merged."""
+
+
+def merge_dimensioned(sketches: DataFrame) -> DataFrame:
+    """Merge stored sketch cells carrying ``width`` and ``depth`` columns, checking dimensions first.
+
+    Raises :class:`DimensionMismatch` when the rows hold more than one
+    ``(width, depth)``. The check is one aggregate over the distinct
+    dimensions, so it costs a single small job. Returns ``width, depth,
+    row_idx, bucket, cnt``.
+    """
+    dims = sketches.select("width", "depth").distinct().limit(2).collect()
+    if len(dims) > 1:
+        raise DimensionMismatch(f"cannot merge sketches of dimensions {[tuple(d) for d in dims]}")
+    merged = merge_sketches(sketches)
+    if not dims:
+        return merged.select(F.lit(None).cast("int").alias("width"), F.lit(None).cast("int").alias("depth"), "*")
+    w, d = dims[0]
+    return merged.select(F.lit(w).cast("int").alias("width"), F.lit(d).cast("int").alias("depth"), "*")
+
+
 def estimate(items: DataFrame, cells: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
              item_col: str = "item", out: str = "estimate") -> DataFrame:
     """``item, <out>``: each distinct item's smallest cell, a missing cell counting as 0."""

@@ -61,6 +61,16 @@ def rejected_files(event_files: DataFrame, folders: tuple[str, ...] = (LIVE,)) -
     )
 
 
+def file_name_of_row() -> F.Column:
+    """The name of the file a row was read from, as written on disk.
+
+    Spark reports the name URL-encoded; a literal ``+`` is protected before
+    decoding so it does not turn into a space.
+    """
+    raw = F.col("_metadata.file_name")
+    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+
+
 def read_json_dir(spark: SparkSession, path: str, one_event_per_file: bool = True) -> DataFrame:
     """Read a directory of ``*.json`` files into the event-files shape.
 
@@ -72,7 +82,7 @@ def read_json_dir(spark: SparkSession, path: str, one_event_per_file: bool = Tru
     reader = spark.read.option("pathGlobFilter", "*" + JSON_SUFFIX).option("recursiveFileLookup", "false")
     df = reader.text(path, wholetext=one_event_per_file)
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name_of_row().alias("file_name"),
         F.lit(LIVE).alias("folder"),
         F.col("value").alias("payload"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
