@@ -31,7 +31,7 @@ from freqboard.plans.sql_fragments import (
 )
 from freqboard.session import materialize, new_work_dir
 from freqboard.sources.event_log import decoded_log, scan_live_log, valid_events
-from freqboard.sources.store import REJECTS, StateStore
+from freqboard.sources.store import StateStore
 from freqboard.sources.snapshots import dense_sketch
 from freqboard.sources.tables import read_table, spread
 
@@ -66,7 +66,9 @@ def _quarantine(spark: SparkSession, decoded: DataFrame) -> StateStore:
     """Store the decoded log's rejects once in a fresh quarantine store."""
     store = StateStore(spark, new_work_dir(spark, "quarantine"))
     rejects = decoded.where(F.col("reason").isNotNull()).select("file_name", "reason", "payload")
-    store.append_rejects(rejects, 0, SCAN_CONSUMER)
+    attempt = store.new_attempt()
+    store.write_rejects(rejects, SCAN_CONSUMER, 0, attempt)
+    store.commit(SCAN_CONSUMER, 0, attempt)
     return store
 
 
@@ -84,7 +86,7 @@ def event_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, reason, payload`` of every scanned file that is not a valid event, as quarantined."""
     store = _quarantine(spark, decoded_log(_files(spark, tables_dir)))
-    return store.read(REJECTS).select("file_name", "reason", "payload")
+    return store.quarantined()
 
 
 def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

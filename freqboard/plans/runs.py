@@ -5,11 +5,13 @@ Each run follows the same order so that a crash at any point is safe:
 1. Freeze the run's input (the unconsumed files) by writing it to the store;
    this cuts lineage, so later steps and retries see the same files.
 2. Write the run's data (partial counts or sketch deltas, candidates, rejects).
-3. Append the consumed file names to the consumer's ledger, last.
+3. Append the consumed file names to the consumer's ledger.
+
+4. Append the run's commit row, which makes everything it wrote visible.
 
 The batch id is one more than the largest committed id, so a run that died
-before step 3 is redone under the same id and overwrites its own partial
-output instead of counting twice.
+before its commit is redone under the same id as a new attempt; readers see
+only committed attempts, so nothing is counted twice and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, build_sketc
 from freqboard.sources.event_log import ARCHIVE, JSON_SUFFIX, LIVE, decoded_log, read_json_dir
 from freqboard.sources.ledger import EXACT, SKETCH, unconsumed
 from freqboard.sources.snapshots import load_snapshots
-from freqboard.sources.store import CANDIDATES, LEDGER, PARTIAL_COUNTS, REJECTS, STAGED, StateStore
+from freqboard.sources.store import CANDIDATES, LEDGER, PARTIAL_COUNTS, STAGED, StateStore
 from freqboard.sources.store import SKETCH as SKETCH_TABLE
 
 DEFAULT_EVENT_TYPE = "view"
@@ -37,14 +39,12 @@ def _all_entries(base_entries: DataFrame | None, store: StateStore, consumer: st
 
 
 def _stage_unconsumed(store: StateStore, event_files: DataFrame, entries: DataFrame, consumer: str,
-                      batch_id: int) -> DataFrame:
-    """Write the consumer's unconsumed scanned files for this batch and read them back."""
+                      batch_id: int, attempt: str) -> DataFrame:
+    """Write the consumer's unconsumed scanned files for this attempt and read them back."""
     fresh = unconsumed(decoded_log(event_files), entries, consumer).select(
         "file_name", "item", "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
     )
-    path = f"{store.path(STAGED)}/{consumer}/batch_id={batch_id}"
-    fresh.write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
+    return store.write(fresh, STAGED, consumer, batch_id, attempt)
 
 
 def next_batch_id(store: StateStore, consumer: str, floor_id: int | None = None) -> int:
@@ -64,16 +64,17 @@ def run_exact_batch(event_files: DataFrame, store: StateStore, base_entries: Dat
     floor_id = None
     if base_partial_counts is not None:
         floor_id = base_partial_counts.agg(F.max("batch_id")).first()[0]
-    n = next_batch_id(store, EXACT, floor_id)
-    staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, EXACT), EXACT, n)
+    n, attempt = next_batch_id(store, EXACT, floor_id), store.new_attempt()
+    staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, EXACT), EXACT, n, attempt)
     valid = staged.where(F.col("reason").isNull())
     if valid.isEmpty():
         return store.spark.createDataFrame([], "item string, cnt bigint")
     counts = exact_counts(valid).withColumn("written_at", F.current_timestamp())
-    store.write_batch(counts, PARTIAL_COUNTS, n)
-    store.append_rejects(staged.where(F.col("reason").isNotNull()), n, EXACT)
-    store.write_batch(valid.select("file_name"), LEDGER, n, consumer=EXACT)
-    return store.read(PARTIAL_COUNTS).where(F.col("batch_id") == F.lit(n)).select("item", "cnt")
+    written = store.write(counts, PARTIAL_COUNTS, EXACT, n, attempt)
+    store.write_rejects(staged.where(F.col("reason").isNotNull()), EXACT, n, attempt)
+    store.write(valid.select("file_name"), LEDGER, EXACT, n, attempt)
+    store.commit(EXACT, n, attempt)
+    return written.select("item", "cnt")
 
 
 def stored_partial_counts(store: StateStore, base_partial_counts: DataFrame | None = None) -> DataFrame:
@@ -102,17 +103,18 @@ def run_sketch_refresh(event_files: DataFrame, store: StateStore, base_entries:
     sketch ledger as a new delta stored with its dimensions, stores the run's
     distinct items as candidates, and appends the consumed names last.
     """
-    n = next_batch_id(store, SKETCH)
-    staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, SKETCH), SKETCH, n)
+    n, attempt = next_batch_id(store, SKETCH), store.new_attempt()
+    staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, SKETCH), SKETCH, n, attempt)
     valid = staged.where(F.col("reason").isNull())
     if not valid.isEmpty():
         delta = build_sketch(valid, width, depth).select(
             "row_idx", "bucket", "cnt", F.lit(width).alias("width"), F.lit(depth).alias("depth")
         )
-        store.write_batch(delta, SKETCH_TABLE, n)
-        store.write_batch(valid.select("item").distinct(), CANDIDATES, n)
-        store.append_rejects(staged.where(F.col("reason").isNotNull()), n, SKETCH)
-        store.write_batch(valid.select("file_name"), LEDGER, n, consumer=SKETCH)
+        store.write(delta, SKETCH_TABLE, SKETCH, n, attempt)
+        store.write(valid.select("item").distinct(), CANDIDATES, SKETCH, n, attempt)
+        store.write_rejects(staged.where(F.col("reason").isNotNull()), SKETCH, n, attempt)
+        store.write(valid.select("file_name"), LEDGER, SKETCH, n, attempt)
+        store.commit(SKETCH, n, attempt)
     return current_sketch(store, snapshots, width, depth)
 
 
@@ -134,7 +136,7 @@ def stored_candidates(store: StateStore) -> DataFrame:
 
 def quarantined(store: StateStore) -> DataFrame:
     """``file_name, reason, payload`` of every quarantined file."""
-    return store.read(REJECTS).select("file_name", "reason", "payload")
+    return store.quarantined()
 
 
 def backfill_archive(event_files: DataFrame, store: StateStore) -> DataFrame:
@@ -145,13 +147,14 @@ def backfill_archive(event_files: DataFrame, store: StateStore) -> DataFrame:
     """
     ids = {}
     for folder in (ARCHIVE, LIVE):
-        n = next_batch_id(store, EXACT)
+        n, attempt = next_batch_id(store, EXACT), store.new_attempt()
         decoded = decoded_log(event_files, (folder,))
-        path = f"{store.path(STAGED)}/{EXACT}/batch_id={n}"
-        decoded.where(F.col("reason").isNull()).select("file_name", "item").write.mode("overwrite").parquet(path)
-        valid = store.spark.read.parquet(path)
-        store.write_batch(exact_counts(valid).withColumn("written_at", F.current_timestamp()), PARTIAL_COUNTS, n)
-        store.write_batch(valid.select("file_name"), LEDGER, n, consumer=EXACT)
+        valid = store.write(decoded.where(F.col("reason").isNull()).select("file_name", "item"), STAGED, EXACT, n,
+                            attempt)
+        store.write(exact_counts(valid).withColumn("written_at", F.current_timestamp()), PARTIAL_COUNTS, EXACT, n,
+                    attempt)
+        store.write(valid.select("file_name"), LEDGER, EXACT, n, attempt)
+        store.commit(EXACT, n, attempt)
         ids[folder] = n
     stored = store.committed(PARTIAL_COUNTS, EXACT).where(F.col("item").isNotNull())
     return stored.groupBy("item").agg(
@@ -226,7 +229,7 @@ def publish_requests_to_log(requests: DataFrame, log_root: str) -> DataFrame:
     published = published.withColumn("payload", payload_json(published))
     out = f"{log_root.rstrip('/')}/published/run={run}"
     published.select("request_id", "message_id", "file_name", "item", "event_type", "ts", "payload") \
-        .write.mode("overwrite").parquet(out)
+        .write.mode("errorifexists").parquet(out)
     done = spark.read.parquet(out)
     done.select(
         "file_name", F.lit(LIVE).alias("folder"), "payload", F.timestamp_seconds("ts").alias("landed_at")

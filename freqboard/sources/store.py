@@ -1,23 +1,25 @@
 """Incremental state kept as Parquet tables under one root folder.
 
-Layout (every table is split into one folder per run, keyed by batch id)::
-
-    <root>/partial_counts/batch_id=N/   item, cnt, written_at
-    <root>/sketch/batch_id=N/           row_idx, bucket, cnt, width, depth
-    <root>/candidates/batch_id=N/       item
-    <root>/rejects/consumer=C/batch_id=N/ file_name, reason, payload
-    <root>/staged/<consumer>/batch_id=N/ file_name, item   (the run's frozen input)
-    <root>/ledger/consumer=C/batch_id=N/ file_name          (written last)
-
-A run writes its data first and its ledger entries last. Readers of counts
-and sketch deltas keep only batch ids present in the consumer's ledger, so a
-half-written run is invisible, and the next run reuses its batch id and
-overwrites it. Writing a batch folder with ``mode("overwrite")`` replaces
-exactly that batch, so replaying a batch is harmless.
+Layout: every table is split by consumer, batch id and attempt::
+
+    <root>/<table>/consumer=C/batch_id=N/attempt=A/   the rows of one write
+    <root>/commits/                                   consumer, batch_id, attempt, committed_at
+
+Tables: ``partial_counts`` (item, cnt, written_at), ``sketch`` (row_idx,
+bucket, cnt, width, depth), ``candidates`` (item), ``rejects`` (file_name,
+reason, payload), ``ledger`` (file_name) and ``staged`` (a run's frozen input).
+
+Nothing is ever overwritten or deleted. Each write goes to a fresh attempt
+folder, and a run appends its commit row last. Readers keep, for every
+consumer and batch id, only the most recently committed attempt, so a
+half-written run is invisible, a run redone after a crash replaces it, and a
+replayed micro-batch that rewrites the same rows counts once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,27 +38,34 @@ CANDIDATES = "candidates"
 REJECTS = "rejects"
 LEDGER = "ledger"
 STAGED = "staged"
+COMMITS = "commits"
+
+_KEYS = [
+    StructField("consumer", StringType()),
+    StructField("batch_id", LongType()),
+    StructField("attempt", StringType()),
+]
 
 SCHEMAS = {
     PARTIAL_COUNTS: StructType([
-        StructField("item", StringType()), StructField("cnt", LongType()),
-        StructField("written_at", TimestampType()), StructField("batch_id", LongType()),
+        StructField("item", StringType()), StructField("cnt", LongType()), StructField("written_at", TimestampType()),
+        *_KEYS,
     ]),
     SKETCH: StructType([
-        StructField("row_idx", IntegerType()), StructField("bucket", IntegerType()),
-        StructField("cnt", LongType()), StructField("width", IntegerType()),
-        StructField("depth", IntegerType()), StructField("batch_id", LongType()),
+        StructField("row_idx", IntegerType()), StructField("bucket", IntegerType()), StructField("cnt", LongType()),
+        StructField("width", IntegerType()), StructField("depth", IntegerType()), *_KEYS,
     ]),
-    CANDIDATES: StructType([StructField("item", StringType()), StructField("batch_id", LongType())]),
+    CANDIDATES: StructType([StructField("item", StringType()), *_KEYS]),
     REJECTS: StructType([
         StructField("file_name", StringType()), StructField("reason", StringType()),
-        StructField("payload", StringType()), StructField("consumer", StringType()),
-        StructField("batch_id", LongType()),
+        StructField("payload", StringType()), *_KEYS,
     ]),
-    LEDGER: StructType([
-        StructField("file_name", StringType()), StructField("consumer", StringType()),
-        StructField("batch_id", LongType()),
+    LEDGER: StructType([StructField("file_name", StringType()), *_KEYS]),
+    STAGED: StructType([
+        StructField("file_name", StringType()), StructField("item", StringType()),
+        StructField("reason", StringType()), StructField("payload", StringType()), *_KEYS,
     ]),
+    COMMITS: StructType([*_KEYS, StructField("committed_at", TimestampType())]),
 }
 
 
@@ -67,16 +76,24 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str, batch_id: int | None = None, consumer: str | None = None) -> str:
+    @staticmethod
+    def new_attempt() -> str:
+        """A fresh attempt id; the leading letter keeps it a string in partition discovery."""
+        return "a" + uuid.uuid4().hex
+
+    def path(self, table: str, consumer: str | None = None, batch_id: int | None = None,
+             attempt: str | None = None) -> str:
         parts = [self.root, table]
         if consumer is not None:
             parts.append(f"consumer={consumer}")
-        if batch_id is not None:
-            parts.append(f"batch_id={int(batch_id)}")
+            if batch_id is not None:
+                parts.append(f"batch_id={int(batch_id)}")
+                if attempt is not None:
+                    parts.append(f"attempt={attempt}")
         return "/".join(parts)
 
-    def read(self, table: str) -> DataFrame:
-        """The whole table with its partition columns; a missing table reads as empty."""
+    def read_all(self, table: str) -> DataFrame:
+        """Every attempt of a table, committed or not; a missing table reads as empty."""
         schema = SCHEMAS[table]
         try:
             return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
@@ -85,32 +102,45 @@ class StateStore:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def write_batch(self, df: DataFrame, table: str, batch_id: int, consumer: str | None = None) -> None:
-        """Write one batch as a unit, replacing that batch if it was written before."""
-        drop = [c for c in ("batch_id", "consumer") if c in df.columns]
-        df.drop(*drop).write.mode("overwrite").parquet(self.path(table, batch_id, consumer))
-
-    def append_rejects(self, rejects: DataFrame, batch_id: int, consumer: str) -> None:
-        """Quarantine files not quarantined by another batch, so each reject is stored once.
+    def write(self, df: DataFrame, table: str, consumer: str, batch_id: int, attempt: str) -> DataFrame:
+        """Write one attempt of one batch into its own new folder and return it read back."""
+        keys = [c for c in ("consumer", "batch_id", "attempt") if c in df.columns]
+        path = self.path(table, consumer, batch_id, attempt)
+        df.drop(*keys).write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self, consumer: str, batch_id: int, attempt: str) -> None:
+        """Append the commit row of one attempt; written last, it makes the attempt visible."""
+        row = self.spark.createDataFrame(
+            [(consumer, int(batch_id), attempt)], "consumer string, batch_id bigint, attempt string"
+        ).withColumn("committed_at", F.current_timestamp())
+        row.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+
+    def commits(self, consumer: str | None = None) -> DataFrame:
+        """``consumer, batch_id, attempt``: the latest committed attempt of every batch."""
+        c = self.read_all(COMMITS)
+        if consumer is not None:
+            c = c.where(F.col("consumer") == F.lit(consumer))
+        return c.groupBy("consumer", "batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
 
-        Files of this batch's own earlier attempt are not excluded, so
-        rewriting a replayed batch gives the same rows.
-        """
-        own = (F.col("consumer") == F.lit(consumer)) & (F.col("batch_id") == F.lit(int(batch_id)))
-        known = self.read(REJECTS).where(~own).select("file_name")
-        fresh = rejects.select("file_name", "reason", "payload").join(known, "file_name", "left_anti")
-        self.write_batch(fresh, REJECTS, batch_id, consumer)
+    def committed(self, table: str, consumer: str | None = None) -> DataFrame:
+        """Rows of ``table`` from committed attempts only (one attempt per batch)."""
+        return self.read_all(table).join(self.commits(consumer), ["consumer", "batch_id", "attempt"], "left_semi")
 
     def ledger(self, consumer: str | None = None) -> DataFrame:
-        """``consumer, file_name, batch_id`` entries written by runs against this store."""
-        led = self.read(LEDGER)
-        return led if consumer is None else led.where(F.col("consumer") == F.lit(consumer))
-
-    def committed(self, table: str, consumer: str) -> DataFrame:
-        """Rows of ``table`` whose batch the consumer's ledger has committed."""
-        ids = self.ledger(consumer).select("batch_id").distinct()
-        return self.read(table).join(ids, "batch_id", "left_semi")
+        """``consumer, file_name, batch_id`` entries of committed runs against this store."""
+        return self.committed(LEDGER, consumer).select("consumer", "file_name", "batch_id")
 
     def last_committed_batch(self, consumer: str) -> int | None:
-        """Largest committed batch id of a consumer, or None; one scalar aggregate."""
-        return self.ledger(consumer).agg(F.max("batch_id")).first()[0]
+        """Largest committed batch id of a consumer, or None; one scalar aggregate over the commits."""
+        return self.commits(consumer).agg(F.max("batch_id")).first()[0]
+
+    def write_rejects(self, rejects: DataFrame, consumer: str, batch_id: int, attempt: str) -> None:
+        """Quarantine files no committed run has quarantined, so each reject is stored once."""
+        known = self.committed(REJECTS).select("file_name")
+        fresh = rejects.select("file_name", "reason", "payload").join(known, "file_name", "left_anti")
+        self.write(fresh, REJECTS, consumer, batch_id, attempt)
+
+    def quarantined(self) -> DataFrame:
+        """``file_name, reason, payload`` of every committed reject."""
+        return self.committed(REJECTS).select("file_name", "reason", "payload")

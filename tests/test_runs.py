@@ -15,7 +15,7 @@ from freqboard.operators.sketch import build_sketch
 from freqboard.plans import leaderboard, runs
 from freqboard.session import new_work_dir
 from freqboard.sources.event_log import read_json_dir, valid_events
-from freqboard.sources.store import PARTIAL_COUNTS, REJECTS, StateStore
+from freqboard.sources.store import PARTIAL_COUNTS, StateStore
 from freqboard.streaming import event_stream as es
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -64,7 +64,7 @@ def test_exact_runs_accumulate_and_rerun_changes_nothing(spark):
     assert _totals(store) == {"song_A": 3, "song_B": 1, "song_C": 2}
     assert sorted(r.batch_id for r in store.ledger("exact").select("batch_id").distinct().collect()) == [0, 1]
     # The unparsable file is quarantined once although every run retries it.
-    assert [(r.file_name, r.reason) for r in store.read(REJECTS).collect()] == [("bad.json", "unparsable")]
+    assert [(r.file_name, r.reason) for r in store.quarantined().collect()] == [("bad.json", "unparsable")]
 
 
 def test_crash_before_ledger_does_not_double_count(spark):
@@ -72,11 +72,13 @@ def test_crash_before_ledger_does_not_double_count(spark):
     files = _files(spark, _first_wave(spark))
     # A run that died after writing its counts but before its ledger entries.
     half = spark.createDataFrame([("song_A", 2, T0)], "item string, cnt long, written_at timestamp")
-    store.write_batch(half, PARTIAL_COUNTS, 0)
+    store.write(half, PARTIAL_COUNTS, "exact", 0, store.new_attempt())
     assert _totals(store) == {}
     runs.run_exact_batch(files, store)
     assert _totals(store) == {"song_A": 2, "song_B": 1}
-    assert store.read(PARTIAL_COUNTS).select("batch_id").distinct().count() == 1
+    # The dead attempt stays on disk, untouched, and is never read.
+    assert store.read_all(PARTIAL_COUNTS).select("attempt").distinct().count() == 2
+    assert store.committed(PARTIAL_COUNTS).select("batch_id").distinct().count() == 1
 
 
 def test_history_sets_next_batch_id(spark):
@@ -164,3 +166,15 @@ def test_raw_json_directory_scan(spark, tmp_path):
     files = read_json_dir(spark, str(log))
     assert sorted((r.file_name, r.item) for r in valid_events(files).collect()) == [
         ("e1.json", "song_B"), ("e2.json", "song_A")]
+
+
+def test_replayed_batch_counts_once_and_nothing_is_deleted(spark):
+    store = StateStore(spark, new_work_dir(spark, "test-replay"))
+    rows = spark.createDataFrame([("song_A", 2, T0)], "item string, cnt long, written_at timestamp")
+    first, second = store.new_attempt(), store.new_attempt()
+    store.write(rows, PARTIAL_COUNTS, "stream", 3, first)
+    store.commit("stream", 3, first)
+    store.write(rows, PARTIAL_COUNTS, "stream", 3, second)
+    store.commit("stream", 3, second)
+    assert [(r.item, r.cnt) for r in store.committed(PARTIAL_COUNTS).collect()] == [("song_A", 2)]
+    assert store.read_all(PARTIAL_COUNTS).count() == 2
