@@ -24,7 +24,7 @@ from freqboard.operators.counts import exact_counts, merge_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, build_sketch, merge_sketches
 from freqboard.sources.event_log import ARCHIVE, JSON_SUFFIX, LIVE, decoded_log, read_json_dir
 from freqboard.sources.ledger import EXACT, SKETCH, unconsumed
-from freqboard.sources.snapshots import load_snapshots
+from freqboard.sources.snapshots import dense_sketch, load_snapshots
 from freqboard.sources.store import CANDIDATES, LEDGER, PARTIAL_COUNTS, STAGED, StateStore
 from freqboard.sources.store import SKETCH as SKETCH_TABLE
 
@@ -245,3 +245,22 @@ def read_log_table(spark: SparkSession, log_root: str) -> DataFrame:
 def merged_counts(store: StateStore, base_partial_counts: DataFrame | None = None) -> DataFrame:
     """``item, cnt``: the exact board's totals over every stored batch."""
     return merge_counts(stored_partial_counts(store, base_partial_counts))
+
+
+def compact_sketch(store: StateStore, snapshots: DataFrame | None, out_dir: str, width: int = DEFAULT_WIDTH,
+                   depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """Fold the saved snapshots and every committed delta into one dense snapshot at ``out_dir``.
+
+    The result has the snapshot table's shape (``snapshot_id, shard, width,
+    depth, saved_at, state``) and is written to a new location, so readers
+    use either the old snapshots and deltas or the compacted one, never both.
+    The dense form is bounded by ``width * depth`` whatever the history.
+    """
+    spark = store.spark
+    dense = dense_sketch(spark, current_sketch(store, snapshots, width, depth), width, depth)
+    row = dense.select(
+        F.lit(1).cast("bigint").alias("snapshot_id"), F.lit("compacted").alias("shard"),
+        "width", "depth", F.current_timestamp().alias("saved_at"), "state",
+    )
+    row.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -178,3 +178,15 @@ def test_replayed_batch_counts_once_and_nothing_is_deleted(spark):
     store.commit("stream", 3, second)
     assert [(r.item, r.cnt) for r in store.committed(PARTIAL_COUNTS).collect()] == [("song_A", 2)]
     assert store.read_all(PARTIAL_COUNTS).count() == 2
+
+
+def test_compacted_snapshot_equals_the_current_sketch(spark):
+    from freqboard.sources.snapshots import load_snapshots
+
+    store = StateStore(spark, new_work_dir(spark, "test-compact"))
+    files = _files(spark, _first_wave(spark) + _second_wave(spark))
+    cells = sorted(runs.run_sketch_refresh(files, store).collect())
+    snap = runs.compact_sketch(store, None, f"{store.root}/compacted")
+    assert snap.count() == 1
+    back = sorted(r[3:] for r in load_snapshots(snap).collect())
+    assert back == [tuple(c) for c in cells]
