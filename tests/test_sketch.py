@@ -23,7 +23,7 @@ def py_bucket(item: str, r: int, w: int) -> int:
     return int(hashlib.sha256(str(r).encode() + item.encode()).hexdigest(), 16) % w
 
 
-# Buckets at width 1000 for rows 0..4, as stored by the original sketch files.
+# Known buckets at width 1000 for rows 0..4.
 KNOWN_BUCKETS = {
     "song_A": [278, 528, 890, 477, 485],
     "song_B": [523, 9, 36, 842, 512],
