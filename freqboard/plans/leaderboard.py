@@ -15,6 +15,8 @@ from freqboard.functions.ranking import DEFAULT_K, leaderboard
 from freqboard.operators.counts import merge_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, estimate
 from freqboard.plans import runs
+from freqboard.plans.run_queries import SKETCH_REFRESH_RUN_SQL
+from freqboard.plans.sql_fragments import board_sql, item_buckets_cte
 from freqboard.session import new_work_dir
 from freqboard.sources import ledger as led
 from freqboard.sources.event_log import valid_events
@@ -53,3 +55,24 @@ def leaderboard_query(spark: SparkSession, tables_dir: str, mode: str = "approxi
         read_table(spark, tables_dir, "sketch_snapshots"),
         store, mode, k, refresh,
     )
+
+
+# Reference SQL (DuckDB) stating what the approximate board returns --------------------------
+
+_REFRESHED = SKETCH_REFRESH_RUN_SQL.replace(
+    "SELECT row_idx, bucket, CAST(sum(cnt) AS BIGINT) AS cnt FROM allcells GROUP BY 1, 2 HAVING sum(cnt) <> 0",
+    """, refreshed AS (
+  SELECT row_idx, bucket, CAST(sum(cnt) AS BIGINT) AS cnt FROM allcells GROUP BY 1, 2 HAVING sum(cnt) <> 0
+),
+candidates AS (
+  SELECT DISTINCT item FROM valid v
+  WHERE EXISTS (SELECT 1 FROM entries e WHERE e.consumer IN ('exact', 'sketch') AND e.file_name = v.file_name)
+  UNION SELECT item FROM new_sketch
+),
+""" + item_buckets_cte("cb", "(SELECT item, 0 AS cnt FROM candidates)")[1:] + """,
+board AS (
+  SELECT cb.item, CAST(min(coalesce(r.cnt, 0)) AS BIGINT) AS cnt
+  FROM cb LEFT JOIN refreshed r USING (row_idx, bucket) GROUP BY cb.item
+)""" + board_sql("board"),
+)
+LEADERBOARD_SQL = _REFRESHED
