@@ -254,7 +254,7 @@ SELECT sha256(payload) AS payload_sha256, count(*) AS copies, min(file_name) AS
 FROM scanned GROUP BY payload HAVING count(*) >= 2"""
 
 LATE_EVENTS_SQL = f"""{_W}
-SELECT file_name, item, event_ts, landed_at, CAST(epoch(landed_at) AS BIGINT) - event_ts_seconds AS lag_seconds
+SELECT file_name, item, event_ts, landed_at, CAST(floor(epoch(landed_at)) AS BIGINT) - event_ts_seconds AS lag_seconds
 FROM valid WHERE event_ts_seconds IS NOT NULL AND floor(epoch(landed_at)) - event_ts_seconds > 3600"""
 
 EXACT_COUNTS_SQL = f"{_W} SELECT item, count(*) AS cnt FROM valid GROUP BY item"

@@ -190,3 +190,15 @@ def test_compacted_snapshot_equals_the_current_sketch(spark):
     assert snap.count() == 1
     back = sorted(r[3:] for r in load_snapshots(snap).collect())
     assert back == [tuple(c) for c in cells]
+
+
+def test_late_events_use_whole_seconds_rounded_down(spark):
+    from freqboard.operators.quality import late_events
+
+    rows = [("f.json", "live", _payload("song_A", ts=1000), dt.datetime(1970, 1, 1, 1, 16, 40, 500000)),
+            ("g.json", "live", _payload("song_A", ts=1000), dt.datetime(1970, 1, 1, 1, 16, 41, 999999))]
+    df = spark.createDataFrame(rows, "file_name string, folder string, payload string, landed_at timestamp")
+    got = {r.file_name: r.lag_seconds for r in late_events(valid_events(df)).collect()}
+    # Events at second 1000: f lands 3600.5 s later (3600 whole seconds, not late),
+    # g lands 3601.999999 s later (3601 whole seconds, late).
+    assert got == {"g.json": 3601}
