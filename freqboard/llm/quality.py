@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqboard.llm.labelled import fold, labelled_texts
-from freqboard.llm.text_arrays import batches, mix, span_hashes, utf8, words_of
+from freqboard.llm.text_arrays import SpanHasher, batches, mix, utf8, words_of
 from freqboard.sources.tables import read_table
 
 WEIGHT_BITS = 16
@@ -51,14 +51,14 @@ def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     words = words_of(texts)
     starts, ends = words.starts, words.ends
-    shapes = _CLASSES[words.data]
+    shapes = SpanHasher(_CLASSES[words.data])
     again = np.zeros(len(starts), np.uint64)
     again[1:] = words.hashes[1:] == words.hashes[:-1]
     columns = [
         words.hashes,
-        span_hashes(words.data, np.maximum(starts, ends - 2), ends) + np.uint64(1),
-        span_hashes(shapes, starts, np.minimum(starts + 3, ends)) + np.uint64(2),
-        span_hashes(shapes, np.maximum(starts, ends - 3), ends) + np.uint64(3),
+        words.hasher(np.maximum(starts, ends - 2), ends) + np.uint64(1),
+        shapes(starts, np.minimum(starts + 3, ends)) + np.uint64(2),
+        shapes(np.maximum(starts, ends - 3), ends) + np.uint64(3),
         mix(again + np.uint64(4)),
     ]
     return np.stack([(c >> np.uint64(64 - WEIGHT_BITS)).astype(np.int32) for c in columns], 1), np.diff(words.bounds)

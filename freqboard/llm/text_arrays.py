@@ -31,6 +31,7 @@ class Words:
     data: np.ndarray  # bytes of the texts, each followed by a line feed
     starts: np.ndarray
     ends: np.ndarray
+    hasher: SpanHasher
     hashes: np.ndarray
     bounds: np.ndarray
 
@@ -59,16 +60,20 @@ def _grow_powers(size: int) -> None:
         _powers, _inverses = (np.multiply.accumulate(column) for column in steps)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal wherever the span stands.
+class SpanHasher:
+    """64-bit hashes of spans of ``data``, equal for equal bytes wherever they stand.
 
-    Sums of byte times power are taken once for the batch; a span's hash is the
-    difference of two of them, shifted back to position 0.
+    Sums of byte times power are taken once; a span's hash is the difference of
+    two of them, shifted back to position 0.
     """
-    _grow_powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts])
+
+    def __init__(self, data: np.ndarray):
+        _grow_powers(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[: len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _inverses[starts])
 
 
 def words_of(texts: list[bytes], separators: np.ndarray = WHITE_SPACE) -> Words:
@@ -81,7 +86,8 @@ def words_of(texts: list[bytes], separators: np.ndarray = WHITE_SPACE) -> Words:
     ends = np.flatnonzero(edges == -1)
     offsets = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(text) + 1 for text in texts], out=offsets[1:])
-    return Words(data, starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+    hasher = SpanHasher(data)
+    return Words(data, starts, ends, hasher, hasher(starts, ends), np.searchsorted(starts, offsets))
 
 
 def batches(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqboard.llm.labelled import fold, labelled_texts
-from freqboard.llm.text_arrays import PUNCTUATION, HashIndex, batches, span_hashes, utf8, words_of
+from freqboard.llm.text_arrays import PUNCTUATION, HashIndex, batches, utf8, words_of
 from freqboard.sources.tables import read_table
 
 #: Bytes of the word beginnings that are features beside the whole word.
@@ -50,7 +50,7 @@ def sentences_of(texts: list[bytes]) -> Sentences:
     words = words_of([text.lower() for text in texts], PUNCTUATION)
     starts, ends = words.starts, words.ends
     hashes = [words.hashes] + [
-        span_hashes(words.data, starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in BEGINNINGS
+        words.hasher(starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in BEGINNINGS
     ]
     stops = np.cumsum(_SENTENCE_END[words.data])
     fresh = np.ones(len(starts), bool)
