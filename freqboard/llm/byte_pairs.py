@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freqboard.llm.tables import vocabulary_path
 from freqboard.llm.text_arrays import WHITE_SPACE
 from freqboard.sources.tables import read_table
 
@@ -183,13 +184,13 @@ def decode_ids(df: DataFrame, definition: str, ids_column: str = "token_ids", te
     return _mapped(df, ids_column, text_column, "string", definition, "decode")
 
 
-def read_definition(tokenizer_file: str) -> str:
+def read_definition(tokenizer_file: str | None = None) -> str:
     """The content of a vocabulary file on the machine that plans the job."""
-    with open(tokenizer_file, encoding="utf-8") as file:
+    with open(vocabulary_path(tokenizer_file, "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str) -> DataFrame:
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token counts and digests of every text of ``documents``, encoded and decoded again.
 
     ``doc_id, n_tokens, ids_sha256, decoded_sha256``; a null text counts as empty.

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freqboard.llm.labelled import fold
+from freqboard.llm.tables import vocabulary_path
 from freqboard.llm.text_arrays import HashIndex, SpanHasher, batches, utf8, words_of
 from freqboard.sources.tables import read_table
 
@@ -215,11 +216,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, tables_dir: str, rank_file: str) -> DataFrame:
+def document_languages(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for ``documents``, learnt outside the held-out fold."""
+    path = vocabulary_path(rank_file, "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents")
     texts = language_texts(docs.where(fold("doc_id", FOLDS) != HELD_OUT))
-    model = fit_languages(texts, read_pieces(rank_file)) if texts else LanguageModel([], None, np.zeros((0, 0)))
+    model = fit_languages(texts, read_pieces(path)) if texts else LanguageModel([], None, np.zeros((0, 0)))
     return identify_languages(docs, model).select(
         "doc_id", (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "lang_pred", "score"
     )

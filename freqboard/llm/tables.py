@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 
 from freqboard.session import new_work_dir
 
 
+def vocabulary_path(path: str | None, file_name: str) -> str:
+    """``path``, or ``file_name`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
