@@ -36,7 +36,7 @@ COORDINATES = 32
 MATCHES = 12
 SIMILARITY_PERCENT = 75
 #: Members of a posting list compared at once: two blocks of this size.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 512
 
 _WORD_FACTORS = [np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64)) for i in range(SHINGLE_WORDS)]
 _COORDINATE_FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
