@@ -1,4 +1,4 @@
-"""freqboard: frequent-item leaderboards on Spark.
+"""freqboard: frequent-item boards on Spark.
 
 The library answers "which K items occur most often in an event log?" two ways:
 exactly, from per-run partial counts that accumulate, and approximately, from a

@@ -1,4 +1,4 @@
-"""Leaderboard ordering: count descending, then item ascending by code point.
+"""Frequency board ordering: count descending, then item ascending by code point.
 
 Spark compares strings by their UTF-8 bytes, which orders them by Unicode
 code point. ``orderBy(...).limit(k)`` plans as ``TakeOrderedAndProject``: each
@@ -35,7 +35,7 @@ def ranked(df: DataFrame, count_col: str = "cnt", item_col: str = "item") -> Dat
                      F.col(count_col).cast("bigint").alias("cnt"))
 
 
-def leaderboard(df: DataFrame, k: int = DEFAULT_K, count_col: str = "cnt", item_col: str = "item") -> DataFrame:
+def frequency_board(df: DataFrame, k: int = DEFAULT_K, count_col: str = "cnt", item_col: str = "item") -> DataFrame:
     """``rank, item, cnt`` for the K best rows."""
     return ranked(top_k(df, k, count_col, item_col), count_col, item_col)
 

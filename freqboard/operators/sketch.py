@@ -31,7 +31,7 @@ from freqboard.functions.buckets import (
     digest_slices,
     width_spec,
 )
-from freqboard.functions.ranking import DEFAULT_K, leaderboard
+from freqboard.functions.ranking import DEFAULT_K, frequency_board
 from freqboard.session import materialize
 from freqboard.sources.tables import spread
 
@@ -151,7 +151,7 @@ def sketch_top_k(candidates: DataFrame, cells: DataFrame, k: int = DEFAULT_K, wi
                  depth: int = DEFAULT_DEPTH) -> DataFrame:
     """``rank, item, cnt``: the K candidates with the largest estimates, zeros included."""
     est = estimate(candidates, cells, width, depth, out="cnt")
-    return leaderboard(est, k)
+    return frequency_board(est, k)
 
 
 def estimates_at_widths(items: DataFrame, widths: list[int], depth: int = DEFAULT_DEPTH,
@@ -240,4 +240,4 @@ def self_sketch_top_k(events: DataFrame, k: int = DEFAULT_K, width: int = DEFAUL
     w = F.lit(1) if weight_col is None else F.col(weight_col)
     totals = events.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum(w).cast("bigint").alias("weight"))
     est = self_estimates(totals, width, depth, weight_col="weight", out="cnt")
-    return leaderboard(est.select("item", "cnt"), k)
+    return frequency_board(est.select("item", "cnt"), k)

@@ -1,4 +1,4 @@
-"""The leaderboard query: one call over stored state, exact or approximate.
+"""The board query: one call over stored state, exact or approximate.
 
 ``approximate`` (the default) first catches the sketch up with the live log
 (one incremental sketch run), then ranks the candidates, the items of events
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freqboard.functions.ranking import DEFAULT_K, leaderboard
+from freqboard.functions.ranking import DEFAULT_K, frequency_board
 from freqboard.operators.counts import merge_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, estimate
 from freqboard.plans import runs
@@ -33,7 +33,7 @@ def board(event_files: DataFrame, entries: DataFrame, partial_counts: DataFrame
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if mode == "exact":
-        return leaderboard(merge_counts(runs.stored_partial_counts(store, partial_counts)), k)
+        return frequency_board(merge_counts(runs.stored_partial_counts(store, partial_counts)), k)
     if refresh:
         cells = runs.run_sketch_refresh(event_files, store, entries, snapshots, width, depth)
     else:
@@ -41,13 +41,13 @@ def board(event_files: DataFrame, entries: DataFrame, partial_counts: DataFrame
     all_entries = entries.unionByName(store.ledger().select("consumer", "file_name"))
     recorded = led.consumed_by_any(valid_events(event_files).select("file_name", "item"), all_entries)
     candidates = recorded.select("item").unionByName(runs.stored_candidates(store))
-    return leaderboard(estimate(candidates, cells, width, depth, out="cnt"), k)
+    return frequency_board(estimate(candidates, cells, width, depth, out="cnt"), k)
 
 
-def leaderboard_query(spark: SparkSession, tables_dir: str, mode: str = "approximate", k: int = DEFAULT_K,
+def frequency_board_query(spark: SparkSession, tables_dir: str, mode: str = "approximate", k: int = DEFAULT_K,
                       refresh: bool = True) -> DataFrame:
-    """The leaderboard over the input tables' history, with a fresh store for this call's runs."""
-    store = StateStore(spark, new_work_dir(spark, "leaderboard"))
+    """The board over the input tables' history, with a fresh store for this call's runs."""
+    store = StateStore(spark, new_work_dir(spark, "frequency_board"))
     return board(
         spread(read_table(spark, tables_dir, "event_files")),
         led.ledger_entries(read_table(spark, tables_dir, "ingest_ledger")),
@@ -75,4 +75,4 @@ board AS (
   FROM cb LEFT JOIN refreshed r USING (row_idx, bucket) GROUP BY cb.item
 )""" + board_sql("board"),
 )
-LEADERBOARD_SQL = _REFRESHED
+FREQUENCY_BOARD_SQL = _REFRESHED

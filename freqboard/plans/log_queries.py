@@ -215,7 +215,7 @@ def hourly_sketches(spark: SparkSession, tables_dir: str, width: int = DEFAULT_W
     stored = cells.withColumns({"width": F.lit(width), "depth": F.lit(depth), "event_day": day})
     path = new_work_dir(spark, "hourly-sketches")
     stored.repartition("event_day").sortWithinPartitions("event_hour").write.partitionBy("event_day").parquet(path)
-    return spark.read.parquet(path).select("event_hour", "row_idx", "bucket", "cnt")
+    return spark.read.schema(stored.schema).parquet(path).select("event_hour", "row_idx", "bucket", "cnt")
 
 
 def range_sketch_top_k(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE_START,

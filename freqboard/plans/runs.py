@@ -103,6 +103,7 @@ def run_sketch_refresh(event_files: DataFrame, store: StateStore, base_entries:
     sketch ledger as a new delta stored with its dimensions, stores the run's
     distinct items as candidates, and appends the consumed names last.
     """
+    store.sketch_deltas(width, depth, SKETCH)
     n, attempt = next_batch_id(store, SKETCH), store.new_attempt()
     staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, SKETCH), SKETCH, n, attempt)
     valid = staged.where(F.col("reason").isNull())
@@ -120,8 +121,8 @@ def run_sketch_refresh(event_files: DataFrame, store: StateStore, base_entries:
 
 def current_sketch(store: StateStore, snapshots: DataFrame | None = None, width: int = DEFAULT_WIDTH,
                    depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Cells of saved snapshots plus every committed delta of these dimensions."""
-    deltas = store.committed(SKETCH_TABLE, SKETCH).where((F.col("width") == width) & (F.col("depth") == depth))
+    """Cells of saved snapshots plus every committed delta; a delta of other dimensions is an error."""
+    deltas = store.sketch_deltas(width, depth, SKETCH)
     parts = [deltas.select("row_idx", "bucket", "cnt")]
     restored = restored_sketch(snapshots, width, depth)
     if restored is not None:
@@ -143,12 +144,14 @@ def backfill_archive(event_files: DataFrame, store: StateStore) -> DataFrame:
     """Count the archive and the live log as two batches; ``item, archived_cnt, live_cnt, cnt``.
 
     Both batches go through the exact consumer's store, so both accumulate on
-    the exact board: the archive as one batch, the live log as the next.
+    the exact board: the archive as one batch, the live log as the next. Files
+    that earlier exact runs have counted are left out.
     """
     ids = {}
+    counted = store.ledger(EXACT).where(F.col("batch_id") < next_batch_id(store, EXACT)).select("file_name").distinct()
     for folder in (ARCHIVE, LIVE):
         n, attempt = next_batch_id(store, EXACT), store.new_attempt()
-        decoded = decoded_log(event_files, (folder,))
+        decoded = decoded_log(event_files, (folder,)).join(counted, "file_name", "left_anti")
         valid = store.write(decoded.where(F.col("reason").isNull()).select("file_name", "item"), STAGED, EXACT, n,
                             attempt)
         store.write(exact_counts(valid).withColumn("written_at", F.current_timestamp()), PARTIAL_COUNTS, EXACT, n,

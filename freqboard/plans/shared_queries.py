@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqboard.functions.ranking import DEFAULT_K, leaderboard
+from freqboard.functions.ranking import DEFAULT_K, frequency_board
 from freqboard.operators.counts import exact_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, self_sketch_top_k
 from freqboard.plans.sql_fragments import board_sql, self_estimates_ctes
@@ -21,7 +21,7 @@ NARROW_WIDTH = 64
 
 def exact_board(items: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``rank, item, cnt``: exact board of a one-column ``item`` table, each row weighing one."""
-    return leaderboard(exact_counts(items), k)
+    return frequency_board(exact_counts(items), k)
 
 
 def sketch_board(items: DataFrame, k: int = DEFAULT_K, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,

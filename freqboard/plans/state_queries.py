@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqboard.functions.ranking import DEFAULT_K, leaderboard
+from freqboard.functions.ranking import DEFAULT_K, frequency_board
 from freqboard.operators import quality
 from freqboard.operators.counts import dedupe_uploads, merge_counts, weighted_counts
 from freqboard.operators.sketch import (
@@ -191,7 +191,7 @@ def snapshot_merge_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_
     """``rank, item, cnt``: watched items ranked by their merged-sketch estimates."""
     cells = merged_default_snapshots(spark, tables_dir)
     watch = read_table(spark, tables_dir, "watchlist").select("item")
-    return leaderboard(estimate(watch, cells, out="cnt"), k)
+    return frequency_board(estimate(watch, cells, out="cnt"), k)
 
 
 # Bulk uploads ----------------------------------------------------------------------------------

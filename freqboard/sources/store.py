@@ -136,11 +136,27 @@ class StateStore:
         return self.commits(consumer).agg(F.max("batch_id")).first()[0]
 
     def write_rejects(self, rejects: DataFrame, consumer: str, batch_id: int, attempt: str) -> None:
-        """Quarantine files no committed run has quarantined, so each reject is stored once."""
-        known = self.committed(REJECTS).select("file_name")
+        """Quarantine files that no other batch has quarantined, so each reject is stored once.
+
+        Earlier attempts of the same batch don't count: this one replaces them.
+        """
+        same_batch = (F.col("consumer") == consumer) & (F.col("batch_id") == int(batch_id))
+        known = self.committed(REJECTS).where(~same_batch).select("file_name")
         fresh = rejects.select("file_name", "reason", "payload").join(known, "file_name", "left_anti")
         self.write(fresh, REJECTS, consumer, batch_id, attempt)
 
     def quarantined(self) -> DataFrame:
-        """``file_name, reason, payload`` of every committed reject."""
-        return self.committed(REJECTS).select("file_name", "reason", "payload")
+        """``file_name, reason, payload`` of every committed reject, each file once."""
+        return self.committed(REJECTS).select("file_name", "reason", "payload").dropDuplicates(["file_name"])
+
+    def sketch_deltas(self, width: int, depth: int, consumer: str | None = None) -> DataFrame:
+        """Committed sketch deltas, all of which must have these dimensions.
+
+        Deltas of other dimensions can't be added, and leaving them out would lose
+        events that the ledger has as consumed, so they are an error.
+        """
+        deltas = self.committed(SKETCH, consumer)
+        other = deltas.where((F.col("width") != width) | (F.col("depth") != depth)).select("width", "depth").first()
+        if other is not None:
+            raise ValueError(f"the store holds a sketch of {other.width} x {other.depth}, not {width} x {depth}")
+        return deltas

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+#: State that earlier runs may not have written yet; without it, these tables are empty.
+STATE_SCHEMAS = {
+    "partial_counts": "batch_id bigint, item string, cnt bigint, written_at timestamp",
+    "sketch_snapshots": "snapshot_id bigint, shard string, width int, depth int, saved_at timestamp, state string",
+    "ingest_ledger": "entry_id bigint, consumer string, line_no bigint, line string",
+}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``{tables_dir}/{name}.parquet`` as a DataFrame; Spark prunes columns and pushes filters."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """``{tables_dir}/{name}.parquet`` as a DataFrame; Spark prunes columns and pushes filters.
+
+    A missing state table is empty; any other missing table is an error.
+    """
+    try:
+        return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    except AnalysisException as error:
+        if name in STATE_SCHEMAS and error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], STATE_SCHEMAS[name])
+        raise
 
 
 def spread(df: DataFrame) -> DataFrame:

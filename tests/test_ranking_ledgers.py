@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from freqboard.functions.ranking import leaderboard, ranked_per_group, top_k
+from freqboard.functions.ranking import frequency_board, ranked_per_group, top_k
 from freqboard.sources.ledger import ledger_entries, normalize_ledger
 from freqboard.sources.snapshots import dense_sketch, load_snapshots, row_totals, snapshot_report
 
@@ -17,7 +17,7 @@ def _counts(spark):
 
 
 def test_order_and_tie_break_by_code_point(spark):
-    board = leaderboard(_counts(spark), 6).collect()
+    board = frequency_board(_counts(spark), 6).collect()
     assert [(r.rank, r.item, r.cnt) for r in board] == [
         (1, "14", 88), (2, "7", 75), (3, "12", 73), (4, "10", 71), (5, "4", 71), (6, "Z", 71),
     ]

@@ -12,7 +12,7 @@ import uuid
 import pytest
 
 from freqboard.operators.sketch import build_sketch
-from freqboard.plans import leaderboard, runs
+from freqboard.plans import frequency_board, runs
 from freqboard.session import new_work_dir
 from freqboard.sources.event_log import read_json_dir, valid_events
 from freqboard.sources.store import PARTIAL_COUNTS, StateStore
@@ -110,17 +110,17 @@ def test_archive_and_live_are_two_batches(spark):
     assert got == {"song_A": (0, 2, 2), "song_B": (0, 1, 1), "song_C": (1, 0, 1)}
 
 
-def test_leaderboard_modes(spark):
+def test_board_modes(spark):
     store = StateStore(spark, new_work_dir(spark, "test-board"))
     files = _files(spark, _first_wave(spark) + _second_wave(spark))
     entries = spark.createDataFrame([], "consumer string, file_name string")
     runs.run_exact_batch(files, store, entries)
-    exact = [(r.rank, r.item, r.cnt) for r in leaderboard.board(files, entries, None, None, store, "exact").collect()]
+    exact = [(r.rank, r.item, r.cnt) for r in frequency_board.board(files, entries, None, None, store, "exact").collect()]
     assert exact == [(1, "song_A", 3), (2, "song_C", 2), (3, "song_B", 1)]
-    approx = leaderboard.board(files, entries, None, None, store, "approximate", k=2).collect()
+    approx = frequency_board.board(files, entries, None, None, store, "approximate", k=2).collect()
     assert [(r.item, r.cnt) for r in approx] == [("song_A", 3), ("song_C", 2)]
     with pytest.raises(ValueError):
-        leaderboard.board(files, entries, None, None, store, "median")
+        frequency_board.board(files, entries, None, None, store, "median")
 
 
 def test_publish_then_count(spark):
