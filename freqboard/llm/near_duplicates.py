@@ -13,8 +13,11 @@ at least 0.75, and linked documents form groups.
    32 - MATCHES + 1 rarest ones of each; the commoner ones are skipped.
 3. Posting lists are compared in blocks of bounded size: agreeing coordinates are
    counted, pairs below ``MATCHES`` dropped, and the rest confirmed on the full
-   sets. A list yields the links that join its documents, not all pairs.
-4. Links are joined into components.
+   sets. A block yields the links that join its documents, not all pairs.
+4. Links are joined into components. In lists of more than one block, members of
+   different components are then compared over the blocks. Those of one component
+   are joined already, so a large group of near copies costs no comparison of all
+   its pairs.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ SHINGLE_WORDS = 5
 COORDINATES = 32
 MATCHES = 12
 SIMILARITY_PERCENT = 75
-#: Members of a posting list compared at once: two blocks of this size.
+#: Members of a posting list in one block; one or two blocks are compared at once.
 BLOCK_ROWS = 512
 
 _WORD_FACTORS = [np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64)) for i in range(SHINGLE_WORDS)]
@@ -160,12 +163,10 @@ def _link(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield give()
 
 
-def posting_members(classes: DataFrame) -> DataFrame:
-    """``cell, rep``: which classes to compare; those of one cell are compared with each other.
+def posting_lists(classes: DataFrame) -> DataFrame:
+    """``rep, token, members``: the lists to compare, each with its number of members.
 
-    A class keeps its rarest coordinates. Lists with the same members count
-    once. A list of more than ``BLOCK_ROWS`` members is dealt into blocks, and
-    each pair of blocks is a cell.
+    A class keeps its rarest coordinates, and lists with the same members count once.
     """
     posted = classes.select("rep", F.explode("signature").alias("token"))
     shared = stored(posted.groupBy("token").agg(F.count("*").alias("lists")).where("lists > 1"), "coordinates")
@@ -182,16 +183,51 @@ def posting_members(classes: DataFrame) -> DataFrame:
         F.min("rep").alias("least"),
     ).where("members > 1")
     lists = stored(lists.groupBy("members", "x", "y", "least").agg(F.min("token").alias("token")), "lists")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
-    return (
-        rarest.join(lists.select("token", "members"), "token")
-        .withColumn("block", F.pmod(F.xxhash64("rep"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        .select("rep", F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    return rarest.join(lists.select("token", "members"), "token")
+
+
+def first_cells(postings: DataFrame, block_rows: int) -> DataFrame:
+    """``rep, cell``: every list dealt once into blocks, differently for each list."""
+    block = F.pmod(F.xxhash64("rep", "token"), F.ceil(F.col("members") / block_rows))
+    return postings.select("rep", F.xxhash64("token", block).alias("cell"))
+
+
+def cells_between_groups(postings: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+    """``rep, cell``: pairs of blocks that the first cells left out and that hold different groups.
+
+    Members of one group (``node, component``) are joined already, so they need no
+    comparison. Within a list, a large group gets blocks of its own, small groups
+    share blocks, and every pair of blocks but those of the same large group is a cell.
+    """
+    held = stored(
+        postings.where(F.col("members") > block_rows).join(groups, F.col("rep") == F.col("node"), "left")
+        .select("token", "rep", F.coalesce("component", "rep").alias("team")), "long_lists",
     )
+    teams = held.groupBy("token", "team").agg(F.count("*").alias("n")).withColumn("large", F.col("n") > block_rows // 4)
+    teams = stored(teams, "teams")
+    small = teams.where("not large").groupBy("token").agg(F.sum("n").alias("rest"))
+    teams = stored(teams.join(small, "token", "left"), "teams")
+    placed = stored(held.join(teams, ["token", "team"]).select(
+        "token", "rep", F.when(F.col("large"), F.col("team")).alias("only"), F.when(
+            F.col("large"), F.xxhash64("team", F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / block_rows)))
+        ).otherwise(F.pmod(F.xxhash64("team"), F.ceil(F.col("rest") / block_rows))).alias("block"),
+    ), "blocks")
+    blocks = placed.select("token", "only", "block").distinct()
+    others = blocks.select("token", F.col("only").alias("other_only"), F.col("block").alias("other"))
+    pairs = blocks.join(others, "token").where("block <= other and not (only <=> other_only and only is not null)")
+    cells = pairs.select("token", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
+                         F.xxhash64("token", "block", "other").alias("cell"))
+    return placed.join(cells, ["token", "block"]).select("rep", "cell")
+
+
+def links_in(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b``: confirmed links that join the similar members of each cell."""
+    compared = cells.join(texts.withColumnRenamed("doc_id", "rep"), "rep").select("cell", "rep", "text")
+    return compared.repartition("cell").sortWithinPartitions("cell").mapInArrow(_link, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, ``kept`` marks the
@@ -206,10 +242,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "classes",
     )
-    cells = posting_members(classes)
-    compared = cells.join(texts.withColumnRenamed("doc_id", "rep"), "rep").select("cell", "rep", "text")
-    links = compared.repartition("cell").sortWithinPartitions("cell").mapInArrow(_link, "a bigint, b bigint")
-    joined = connected_components(links)
+    postings = posting_lists(classes)
+    joined = stored(connected_components(links_in(first_cells(postings, block_rows), texts)), "groups")
+    between = stored(cells_between_groups(postings, joined, block_rows), "cells")
+    if not between.isEmpty():
+        known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        joined = connected_components(known.unionByName(links_in(between, texts)))
     component = stored(
         classes.join(joined, F.col("rep") == F.col("node"), "left")
         .select("set_a", "set_b", F.coalesce("component", "rep").alias("component")), "components",

@@ -9,7 +9,7 @@ import numpy as np
 from freqboard.llm.components import connected_components
 from freqboard.llm.curve_shards import curve_shards, hilbert_index
 from freqboard.llm.decontamination import benchmark_leaks
-from freqboard.llm.near_duplicates import near_duplicates
+from freqboard.llm.near_duplicates import cells_between_groups, near_duplicates
 from freqboard.llm.neighbours import cosines, nearest_neighbours
 from freqboard.llm.tool_calls import formatted_messages
 
@@ -51,13 +51,29 @@ def test_near_duplicates_equal_brute_force(spark):
             x, y = sorted((find(a), find(b)))
             root[y] = x
     rows = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(None, "w1 w2", "x")], DOCS)
-    found = near_duplicates(rows).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is not None} == {
-        i: (len(sets[i]), find(i), find(i) == i) for i in texts
-    }
+    for block_rows in (512, 8):
+        found = near_duplicates(rows, block_rows=block_rows).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is not None} == {
+            i: (len(sets[i]), find(i), find(i) == i) for i in texts
+        }
     assert len(found) == len(texts) + 1 and near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_long_posting_lists_meet_across_groups(spark):
+    team = {i: 0 if i < 60 else 60 if i < 90 else i - i % 3 for i in range(150)}
+    postings = spark.createDataFrame([(i, 7, 150) for i in team] + [(1, 8, 2), (70, 8, 2)], "rep long, token long, members long")
+    groups = spark.createDataFrame([(i, t) for i, t in team.items() if i < 140], "node long, component long")
+    team |= {i: i for i in range(140, 150)}
+    cells: dict[int, set] = {}
+    for row in cells_between_groups(postings, groups, 16).collect():
+        cells.setdefault(row.cell, set()).add(row.rep)
+    met = {pair for members in cells.values() for pair in itertools.combinations(sorted(members), 2)}
+    assert all(pair in met for pair in itertools.combinations(team, 2) if team[pair[0]] != team[pair[1]])
+    assert max(map(len, cells.values())) < 80
+    one_group = groups.withColumn("component", groups.node * 0).where("node < 140")
+    assert cells_between_groups(postings.where("rep < 140"), one_group, 16).count() == 0
+
+
 def test_benchmark_leaks(spark):
     items = [(1, " ".join(f"q{i}" for i in range(30))), (2, "short item"), (3, None), (4, ""), (5, "A b c d e f g h i j")]
     inside = items[0][1]
