@@ -75,10 +75,13 @@ def _quarantine(spark: SparkSession, decoded: DataFrame) -> StateStore:
 def event_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, item, message_id, event_type, event_ts`` of every valid event.
 
-    The decoded log is written once; the invalid files go to the quarantine
-    table and the valid ones are returned from the same written result.
+    The decoded log is written once, with payloads of invalid files only. Those go
+    to the quarantine table; the valid ones are returned from the same written result.
     """
-    decoded = materialize(decoded_log(_files(spark, tables_dir)))
+    decoded = materialize(decoded_log(_files(spark, tables_dir)).select(
+        "file_name", "item", "message_id", "event_type", "event_ts", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+    ))
     _quarantine(spark, decoded)
     return decoded.where(F.col("reason").isNull()).select("file_name", "item", "message_id", "event_type", "event_ts")
 

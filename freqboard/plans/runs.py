@@ -12,6 +12,8 @@ Each run follows the same order so that a crash at any point is safe:
 The batch id is one more than the largest committed id, so a run that died
 before its commit is redone under the same id as a new attempt; readers see
 only committed attempts, so nothing is counted twice and nothing is deleted.
+A run that finds no new file writes nothing. One that finds only rejects
+quarantines them and makes no batch. Each consumer has one run at a time.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 from freqboard.functions.decode import decode_events
 from freqboard.operators.counts import exact_counts, merge_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, build_sketch, merge_sketches
-from freqboard.sources.event_log import ARCHIVE, JSON_SUFFIX, LIVE, decoded_log, read_json_dir
+from freqboard.sources.event_log import ARCHIVE, JSON_SUFFIX, LIVE, decoded_log, read_json_dir, scan_live_log
 from freqboard.sources.ledger import EXACT, SKETCH, unconsumed
 from freqboard.sources.snapshots import dense_sketch, load_snapshots
 from freqboard.sources.store import CANDIDATES, LEDGER, PARTIAL_COUNTS, STAGED, StateStore
 from freqboard.sources.store import SKETCH as SKETCH_TABLE
 
 DEFAULT_EVENT_TYPE = "view"
+#: Names under which the store keeps compacted sketches, and rejects of runs without a valid event.
+COMPACTED, QUARANTINE = "compacted", "quarantine"
 
 
 def _all_entries(base_entries: DataFrame | None, store: StateStore, consumer: str) -> DataFrame:
@@ -39,12 +43,29 @@ def _all_entries(base_entries: DataFrame | None, store: StateStore, consumer: st
 
 
 def _stage_unconsumed(store: StateStore, event_files: DataFrame, entries: DataFrame, consumer: str,
-                      batch_id: int, attempt: str) -> DataFrame:
-    """Write the consumer's unconsumed scanned files for this attempt and read them back."""
-    fresh = unconsumed(decoded_log(event_files), entries, consumer).select(
+                      batch_id: int, attempt: str) -> DataFrame | None:
+    """The valid events of the consumer's new files, frozen for this attempt; None if there are none.
+
+    New files are those neither in its ledger nor in quarantine. New rejects go
+    to quarantine, with this attempt or, if nothing is valid, on their own.
+    """
+    def new(files: DataFrame) -> DataFrame:
+        return unconsumed(files, entries, consumer).join(store.quarantined().select("file_name"), "file_name", "left_anti")
+
+    if new(scan_live_log(event_files).select("file_name")).isEmpty():
+        return None
+    fresh = new(decoded_log(event_files)).select(
         "file_name", "item", "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
     )
-    return store.write(fresh, STAGED, consumer, batch_id, attempt)
+    staged = store.write(fresh, STAGED, consumer, batch_id, attempt)
+    valid, rejects = staged.where(F.col("reason").isNull()), staged.where(F.col("reason").isNotNull())
+    if not valid.isEmpty():
+        store.write_rejects(rejects, consumer, batch_id, attempt)
+        return valid
+    alone = next_batch_id(store, QUARANTINE)
+    store.write_rejects(rejects, QUARANTINE, alone, attempt)
+    store.commit(QUARANTINE, alone, attempt)
+    return None
 
 
 def next_batch_id(store: StateStore, consumer: str, floor_id: int | None = None) -> int:
@@ -65,13 +86,11 @@ def run_exact_batch(event_files: DataFrame, store: StateStore, base_entries: Dat
     if base_partial_counts is not None:
         floor_id = base_partial_counts.agg(F.max("batch_id")).first()[0]
     n, attempt = next_batch_id(store, EXACT, floor_id), store.new_attempt()
-    staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, EXACT), EXACT, n, attempt)
-    valid = staged.where(F.col("reason").isNull())
-    if valid.isEmpty():
+    valid = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, EXACT), EXACT, n, attempt)
+    if valid is None:
         return store.spark.createDataFrame([], "item string, cnt bigint")
     counts = exact_counts(valid).withColumn("written_at", F.current_timestamp())
     written = store.write(counts, PARTIAL_COUNTS, EXACT, n, attempt)
-    store.write_rejects(staged.where(F.col("reason").isNotNull()), EXACT, n, attempt)
     store.write(valid.select("file_name"), LEDGER, EXACT, n, attempt)
     store.commit(EXACT, n, attempt)
     return written.select("item", "cnt")
@@ -105,15 +124,13 @@ def run_sketch_refresh(event_files: DataFrame, store: StateStore, base_entries:
     """
     store.sketch_deltas(width, depth, SKETCH)
     n, attempt = next_batch_id(store, SKETCH), store.new_attempt()
-    staged = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, SKETCH), SKETCH, n, attempt)
-    valid = staged.where(F.col("reason").isNull())
-    if not valid.isEmpty():
+    valid = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, SKETCH), SKETCH, n, attempt)
+    if valid is not None:
         delta = build_sketch(valid, width, depth).select(
             "row_idx", "bucket", "cnt", F.lit(width).alias("width"), F.lit(depth).alias("depth")
         )
         store.write(delta, SKETCH_TABLE, SKETCH, n, attempt)
         store.write(valid.select("item").distinct(), CANDIDATES, SKETCH, n, attempt)
-        store.write_rejects(staged.where(F.col("reason").isNotNull()), SKETCH, n, attempt)
         store.write(valid.select("file_name"), LEDGER, SKETCH, n, attempt)
         store.commit(SKETCH, n, attempt)
     return current_sketch(store, snapshots, width, depth)
@@ -121,9 +138,18 @@ def run_sketch_refresh(event_files: DataFrame, store: StateStore, base_entries:
 
 def current_sketch(store: StateStore, snapshots: DataFrame | None = None, width: int = DEFAULT_WIDTH,
                    depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Cells of saved snapshots plus every committed delta; a delta of other dimensions is an error."""
+    """Cells of saved snapshots plus every committed delta; a delta of other dimensions is an error.
+
+    Once the store has been compacted, its compacted sketch stands for the
+    snapshots and for the deltas up to then, so ``snapshots`` is not added again.
+    """
     deltas = store.sketch_deltas(width, depth, SKETCH)
-    parts = [deltas.select("row_idx", "bucket", "cnt")]
+    parts = []
+    if (upto := store.last_committed_batch(COMPACTED)) is not None:
+        deltas, snapshots = deltas.where(F.col("batch_id") > upto), None
+        parts.append(store.sketch_deltas(width, depth, COMPACTED).where(F.col("batch_id") == upto)
+                     .select("row_idx", "bucket", "cnt"))
+    parts.append(deltas.select("row_idx", "bucket", "cnt"))
     restored = restored_sketch(snapshots, width, depth)
     if restored is not None:
         parts.append(restored)
@@ -255,15 +281,21 @@ def compact_sketch(store: StateStore, snapshots: DataFrame | None, out_dir: str,
     """Fold the saved snapshots and every committed delta into one dense snapshot at ``out_dir``.
 
     The result has the snapshot table's shape (``snapshot_id, shard, width,
-    depth, saved_at, state``) and is written to a new location, so readers
-    use either the old snapshots and deltas or the compacted one, never both.
+    depth, saved_at, state``) and is written to a new location. The store keeps
+    the same cells with the last batch they hold, so later runs go on from them
+    and count nothing twice, whichever snapshots they are given.
     The dense form is bounded by ``width * depth`` whatever the history.
     """
     spark = store.spark
-    dense = dense_sketch(spark, current_sketch(store, snapshots, width, depth), width, depth)
+    upto, attempt = store.last_committed_batch(SKETCH), store.new_attempt()
+    upto = -1 if upto is None else upto
+    cells = current_sketch(store, snapshots, width, depth).withColumns({"width": F.lit(width), "depth": F.lit(depth)})
+    cells = store.write(cells, SKETCH_TABLE, COMPACTED, upto, attempt)
+    dense = dense_sketch(spark, cells.select("row_idx", "bucket", "cnt"), width, depth)
     row = dense.select(
         F.lit(1).cast("bigint").alias("snapshot_id"), F.lit("compacted").alias("shard"),
         "width", "depth", F.current_timestamp().alias("saved_at"), "state",
     )
     row.write.mode("errorifexists").parquet(out_dir)
+    store.commit(COMPACTED, upto, attempt)
     return spark.read.parquet(out_dir)

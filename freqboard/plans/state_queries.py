@@ -90,18 +90,17 @@ def gone_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``consumer, pending_files, oldest_pending``: valid live files not yet in each ledger."""
+    """``consumer, pending_files, oldest_pending``: valid live files not yet in each ledger; one scan for all."""
     valid = valid_events(spread(read_table(spark, tables_dir, "event_files"))).select("file_name", "landed_at")
-    entries = _entries(spark, tables_dir)
-    parts = []
-    for c in led.CONSUMERS:
-        pending = led.unconsumed(valid, entries, c)
-        parts.append(pending.agg(
-            F.lit(c).alias("consumer"),
-            F.count(F.lit(1)).alias("pending_files"),
-            F.min("landed_at").alias("oldest_pending"),
-        ))
-    return parts[0].unionByName(parts[1])
+    seen = _entries(spark, tables_dir).groupBy("file_name").agg(F.collect_set("consumer").alias("seen_by"))
+    waits = {c: ~F.coalesce(F.array_contains("seen_by", c), F.lit(False)) for c in led.CONSUMERS}
+    totals = valid.join(seen, "file_name", "left").agg(*[
+        F.struct(
+            F.lit(c).alias("consumer"), F.count_if(waiting).alias("pending_files"),
+            F.min(F.when(waiting, F.col("landed_at"))).alias("oldest_pending"),
+        ).alias(c) for c, waiting in waits.items()
+    ])
+    return totals.select(F.inline(F.array(*led.CONSUMERS)))
 
 
 # Partial counts --------------------------------------------------------------------------------

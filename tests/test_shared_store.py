@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
@@ -78,3 +79,32 @@ def test_missing_state_is_empty_and_a_null_row_is_bad(spark, tmp_path):
         "snapshot_id long, shard string, width int, depth int, saved_at timestamp, state string",
     )
     assert [r.reason for r in validate_snapshots(snapshot).collect()] == ["bad_json"]
+
+
+def _stored_files(store):
+    return sum(len(names) for _, _, names in os.walk(store.root.removeprefix("file:")))
+
+
+def test_idle_runs_write_nothing_and_rejects_alone_make_no_batch(spark, store):
+    only_bad = _files(spark, [], bad=2)
+    assert runs.run_exact_batch(only_bad, store).count() == 0
+    assert runs.quarantined(store).count() == 2 and store.last_committed_batch("exact") is None
+    files = _files(spark, ["a", "b"], bad=3)
+    runs.run_exact_batch(files, store)
+    runs.run_sketch_refresh(files, store)
+    before = _stored_files(store)
+    assert before and runs.run_exact_batch(files, store).count() == 0
+    runs.run_sketch_refresh(files, store)
+    assert _stored_files(store) == before and runs.quarantined(store).count() == 3
+
+
+def test_runs_go_on_from_a_compacted_sketch(spark, store):
+    saved = runs.compact_sketch(store, None, f"{store.root}/empty")
+    runs.run_sketch_refresh(_files(spark, ["a"] * 3), store, snapshots=saved)
+    compacted = runs.compact_sketch(store, saved, f"{store.root}/first")
+    files = _files(spark, ["a"] * 5)
+    for snapshots in (None, saved, compacted):
+        cells = runs.run_sketch_refresh(files, store, snapshots=snapshots).collect()
+        assert {r.cnt for r in cells} == {5}
+    runs.compact_sketch(store, compacted, f"{store.root}/second")
+    assert {r.cnt for r in runs.current_sketch(store).collect()} == {5}
