@@ -1,20 +1,20 @@
 """Benchmark passages inside documents, found with Spark SQL functions alone.
 
-1. A passage can only be similar to a benchmark item if they share a run of five
-   words. Each shared run lays the item over the document, which gives a window
-   of the item's size; equal windows count once.
-2. Windows and items get a 64-bit SimHash of their words. Fingerprints within
-   ``RADIUS`` bits agree in at least one of four 16-bit blocks up to
-   ``RADIUS // 4`` bits, so items are posted under every such value of each block
-   and an equality join finds all fingerprints within the radius.
-3. The pairs left are verified on their runs of five words, each weighing as
-   often as it occurs: shared weight over joint weight, 0.75 or more.
+A passage is a window of an item's size, laid anywhere over a document and cut at
+its ends. It is similar to the item if their runs of five words, each weighing as
+often as it occurs, have a shared weight of 0.75 or more of the joint weight.
+
+1. An equality join finds every place where a document has a run of an item.
+   These places alone tell the shared weight of any window.
+2. Of all windows, one that begins with a shared run is the most similar, or one
+   that ends with it if it hangs over the document's beginning: moving a window
+   on to the next shared run loses nothing. Only those windows are compared, and
+   only where enough shared runs lie close together. No similar passage is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,6 @@ from freqboard.llm.tables import stored
 from freqboard.sources.tables import read_table
 
 RUN_WORDS = 5
-RADIUS = 11
-BLOCKS, BLOCK_BITS = 4, 16
 SIMILARITY = 0.75
 #: Runs of the benchmark are broadcast up to this number (about 40 MB), joined by shuffles beyond it.
 BROADCAST_RUNS = 1_000_000
@@ -51,73 +49,94 @@ def runs(words: Column, size: int) -> Column:
     ))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each set if it is set in more than half of the words' hashes."""
-    def bits(held: Column) -> Column:
-        def more(taken: Column, place: Column) -> Column:
-            ones = F.aggregate(held, F.lit(0), lambda n, h: n + F.getbit(h, place).cast("int"))
-            mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-            return taken.bitwiseOR(F.when(ones * 2 > F.size(held), mask).otherwise(F.lit(0).cast("bigint")))
+def benchmark_runs(benchmark: DataFrame) -> DataFrame:
+    """``item_id, wording, n_runs, run_words, run, offset, times``: each different run of every item with a word.
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), more)
-
-    return bound(words, bits)
-
-
-def block_values(fingerprint: Column) -> Column:
-    """``block, value`` for each 16-bit block."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda block: F.struct(
-        block.alias("block"),
-        F.call_function("shiftrightunsigned", fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).alias("value"),
-    ))
-
-
-def flips() -> Column:
-    """Every 16-bit mask of at most ``RADIUS // BLOCKS`` bits."""
-    sizes = range(RADIUS // BLOCKS + 1)
-    masks = [sum(1 << b for b in bits) for n in sizes for bits in combinations(range(BLOCK_BITS), n)]
-    return F.array(*[F.lit(mask).cast("bigint") for mask in masks])
-
-
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Shared over joint weight of two lists, where a value weighs as often as it occurs."""
-    def times(values: Column, value: Column) -> Column:
-        return F.size(F.filter(values, lambda other: other == value))
-
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, v: n + F.least(times(a, v), times(b, v)))
-    return shared / (F.size(a) + F.size(b) - shared)
-
-
-def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id, words, n_words, run_words, runs, fingerprint`` of every item with a word.
-
-    Items of fewer than five words have one run, the whole item.
+    ``offset`` is the run's first place in the item, ``times`` how often it
+    occurs there. ``wording`` tells items of the same id apart. Items of fewer
+    than five words have one run, the whole item.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = items.withColumn("n_words", F.size("words")).withColumn("run_words", F.least("n_words", F.lit(RUN_WORDS)))
     whole = F.array(F.xxhash64("words"))
-    return items.withColumn(
-        "runs", F.when(F.col("n_words") < RUN_WORDS, whole).otherwise(runs(F.col("words"), RUN_WORDS))
-    ).withColumn("fingerprint", simhash(F.col("words")))
+    items = items.select(
+        "item_id", F.xxhash64("words").alias("wording"), F.least(F.size("words"), F.lit(RUN_WORDS)).alias("run_words"),
+        F.when(F.size("words") < RUN_WORDS, whole).otherwise(runs(F.col("words"), RUN_WORDS)).alias("runs"),
+    ).distinct()
+    placed = items.select("item_id", "wording", F.size("runs").alias("n_runs"), "run_words", F.posexplode("runs").alias("offset", "run"))
+    return placed.groupBy("item_id", "wording", "n_runs", "run_words", "run").agg(
+        F.min("offset").alias("offset"), F.count("*").cast("int").alias("times")
+    )
+
+
+def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``items`` at every ``place`` of a document that has their run, with ``doc_id``, ``copy`` and ``doc_runs``.
 
+    ``copy`` tells documents of the same id apart; ``doc_runs`` is the number of
+    the document's runs.
+    """
+    def places(held: Column) -> Column:
+        return F.transform(held, lambda run, place: F.struct(
+            run.alias("run"), place.alias("place"), F.size(held).alias("doc_runs")
+        ))
 
-def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id, first_word, n_words, run_words``: windows that an item's run lays over a document."""
-    placed = items.select("n_words", "run_words", F.posexplode("runs").alias("offset", "run"))
-    sizes = [row.run_words for row in placed.groupBy("run_words").count().collect()]
+    sizes = [row.run_words for row in items.select("run_words").distinct().collect()]
     found = None
     for size in sizes or [RUN_WORDS]:
-        keys = placed.where(F.col("run_words") == size).distinct()
+        keys = items.where(F.col("run_words") == size)
         if keys.count() <= BROADCAST_RUNS:
             keys = F.broadcast(keys)
-        at = docs.select("doc_id", F.posexplode(runs(word_hashes(F.col("text")), size)).alias("place", "run"))
-        hits = at.join(keys, "run").select(
-            "doc_id", (F.col("place") - F.col("offset")).alias("first_word"), "n_words", "run_words"
-        ).distinct()
+        # An outer generator: for an inner one Spark would compute the runs twice, to leave out empty arrays first.
+        at = docs.select(
+            "doc_id", F.xxhash64("text").alias("copy"), F.inline_outer(bound(runs(word_hashes(F.col("text")), size), places))
+        )
+        hits = at.join(keys, "run")
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
+def best_window(hits: Column, n_runs: Column, doc_runs: Column) -> Column:
+    """``similarity, before``: the most similar window, of equal ones the first; it begins at word ``-before``.
+
+    ``hits`` are the shared runs of a document and an item by ``place``. Null if
+    no window can be similar enough.
+    """
+    needed = F.ceil(n_runs * SIMILARITY).cast("int")
+
+    def compared(held: Column, i: Column, start: Column) -> Column:
+        near = F.filter(
+            F.slice(held, F.greatest(i - n_runs, F.lit(0)) + 1, n_runs * 2),
+            lambda hit: (hit["place"] >= start) & (hit["place"] < start + n_runs),
+        )
+
+        def weight(inside: Column) -> Column:
+            different = F.array_distinct(F.transform(inside, lambda hit: F.struct(hit["run"], hit["times"])))
+            repeated = F.aggregate(different, F.lit(0), lambda n, one: n + F.least(
+                one["times"], F.size(F.filter(inside, lambda hit: hit["run"] == one["run"]))
+            ))
+            return F.when(F.size(different) == F.size(inside), F.size(inside)).otherwise(repeated)
+
+        window_runs = F.least(start + n_runs, doc_runs) - F.greatest(start, F.lit(0))
+        return bound(bound(near, weight), lambda shared: F.struct(
+            (shared / (n_runs + window_runs - shared)).alias("similarity"), (-F.greatest(start, F.lit(0))).alias("before")
+        ))
+
+    def windows(held: Column) -> Column:
+        def at(i: Column) -> Column:
+            place = held[i]["place"]
+            # The item's own place over the run shows where a passage with changed first words begins.
+            begins = F.when(
+                F.get(held, i + needed - 1)["place"] < place + n_runs, F.array(place, place - held[i]["offset"])
+            ).otherwise(F.array().cast("array<int>"))
+            ends = F.when((i + 1 >= needed) & (place < n_runs - 1), F.array(place - n_runs + 1)).otherwise(
+                F.array().cast("array<int>")
+            )
+            return F.transform(F.array_distinct(F.concat(begins, ends)), lambda start: compared(held, i, start))
+
+        return F.array_max(F.flatten(F.transform(F.sequence(F.lit(0), F.size(held) - 1), at)))
+
+    return bound(F.array_sort(hits), windows)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, similarity``: the most similar passage of each item in each document.
 
@@ -125,33 +144,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found; without benchmark items the result is empty. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    items = stored(benchmark_items(benchmark), "benchmark")
-    windows = stored(item_windows(docs, items), "windows")
-    cut = docs.join(windows, "doc_id").select(
-        "doc_id", "first_word", "n_words", "run_words", F.slice(
-            word_hashes(F.col("text")), F.greatest("first_word", F.lit(0)) + 1, F.col("n_words") + F.least("first_word", F.lit(0))
-        ).alias("words"),
-    )
-    whole = F.array(F.xxhash64("words"))
-    cut = stored(cut.select(
-        "doc_id", "first_word", "n_words", simhash(F.col("words")).alias("window_fingerprint"),
-        F.when(F.col("run_words") < RUN_WORDS, whole).otherwise(runs(F.col("words"), RUN_WORDS)).alias("window_runs"),
-    ), "fingerprints")
-    posted = items.select(
-        "item_id", "n_words", "runs", "fingerprint", F.explode(block_values(F.col("fingerprint"))).alias("at")
-    ).withColumn("flip", F.explode(flips())).select(
-        "item_id", "n_words", "runs", "fingerprint", "at.block", F.col("at.value").bitwiseXOR(F.col("flip")).alias("value")
-    )
-    pairs = cut.withColumn("at", F.explode(block_values(F.col("window_fingerprint")))).select(
-        "*", "at.block", "at.value"
-    ).join(posted, ["n_words", "block", "value"]).where(
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("window_fingerprint"))) <= RADIUS
-    )
-    scored = pairs.withColumn("similarity", weighted_similarity(F.col("runs"), F.col("window_runs")))
-    best = F.struct("similarity", (-F.col("first_word")).alias("at"))
+    hits = shared_runs(docs, stored(benchmark_runs(benchmark), "benchmark"))
+    pairs = hits.groupBy("doc_id", "copy", "doc_runs", "item_id", "wording", "n_runs").agg(
+        F.collect_set(F.struct("place", "run", "offset", "times")).alias("hits")
+    ).where(F.size("hits") >= F.col("n_runs") * SIMILARITY)
+    best = best_window(F.col("hits"), F.col("n_runs"), F.col("doc_runs"))
     return (
-        scored.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
-        .select("doc_id", "item_id", (-F.col("best.at")).alias("first_word"), "best.similarity")
+        pairs.groupBy("doc_id", "item_id").agg(F.max(best).alias("best")).where(F.col("best.similarity") >= SIMILARITY)
+        .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.similarity")
     )
 
 

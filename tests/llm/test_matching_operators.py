@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import numpy as np
 
@@ -88,6 +89,37 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks(spark.createDataFrame(docs, DOCS), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_equal_brute_force(spark):
+    """Made-up passages with words changed, cut off, added or moved."""
+    def runs(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    def best(text, item):
+        found, wanted = 0.0, runs(item)
+        for start in range(1 - len(item), len(text)):
+            window = runs(text[max(start, 0) : start + len(item)])
+            found = max(found, (window & wanted).total() / (window | wanted).total())
+        return found
+
+    random = np.random.default_rng(5)
+    items = [[f"i{k}w{random.integers(400)}" for _ in range(size)] for k, size in enumerate((15, 38, 39, 59, 39, 6))]
+    items[4][10:30] = ["again"] * 20
+    texts = []
+    for item in items:
+        size = len(item)
+        for changed in range(size // 6 + 2):
+            new = [f"n{i}" for i in range(changed)]
+            around = [f"a{i}" for i in range(30)]
+            for passage in (new + item[changed:], item[: size - changed] + new, item[changed:], item[: size - changed],
+                            item[: size // 2] + new + item[size // 2 :], item[size // 2 :] + item[: size // 2 - changed]):
+                texts += [around + passage + around, passage, around + passage, passage + around]
+    table = spark.createDataFrame([(i, " ".join(text), "x") for i, text in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    wanted = {(i, k): best(text, item) for i, text in enumerate(texts) for k, item in enumerate(items) if set(item) & set(text)}
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(table, benchmark).collect()}
+    assert found == {pair: similarity for pair, similarity in wanted.items() if similarity >= 0.75}
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     random = np.random.default_rng(4)
     values = random.standard_normal((800, 32)) + 3 * random.standard_normal((8, 32))[np.arange(800) % 8]
