@@ -10,7 +10,7 @@ Works on a table of messages, with Spark SQL functions alone:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freqboard.llm.tables import stored
@@ -22,48 +22,56 @@ KINDS = {
 }
 
 
-def linked_calls(messages: DataFrame) -> DataFrame:
-    """One row for each call: its turn, its result (if any), and the calls it waits for.
+def references(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``what, source, latest, first, number``: which call every id in ``calls`` and ``results`` means.
 
-    An id is unique within its conversation; of repeated ids the first turn
-    counts. Calls and results meet in a hash join on conversation and id, and of
-    several results the earliest after the call is taken.
+    ``what`` is ``call``, ``wait`` (an id in ``after``) or ``result``; ``source``
+    is the ``key`` of its row. An id may be used again: ``latest`` is its latest
+    call so far, ``first`` its first in the conversation, and ``number`` counts
+    them. A result follows calls of earlier turns, a wait also those of its own
+    turn, but a call that waits for its own id means an earlier one. Only ids and
+    places are sorted here, not texts.
     """
-    calls = messages.where("calls is not null").select("conv_id", "turn", F.inline("calls")).where("id is not null")
-    calls = calls.groupBy("conv_id", "id").agg(F.min(F.struct("turn", "name", "arguments", "after")).alias("call"))
-    calls = calls.select("conv_id", "id", "call.*")
-    results = messages.where("role = 'tool' and call_id is not null").select(
-        "conv_id", F.col("call_id").alias("id"), F.col("turn").alias("result_turn"), F.col("text").alias("result")
+    none = F.lit(None).cast("bigint")
+    made = calls.select(
+        "conv_id", "id", "turn", F.lit("call").alias("what"), F.lit(1).alias("rank"), "position",
+        F.xxhash64("name", "arguments").alias("digest"), F.col("key").alias("source"), F.col("key").alias("call"),
     )
-    matched = calls.select("conv_id", "id", "turn").join(results, ["conv_id", "id"]).where("result_turn > turn")
-    first = matched.groupBy("conv_id", "id").agg(F.min(F.struct("result_turn", "result")).alias("answer"))
-    return calls.join(first, ["conv_id", "id"], "left").select(
-        "conv_id", "id", "turn", "name", "arguments", "after", "answer.result_turn", "answer.result"
+    waits = calls.select("conv_id", "turn", "position", "key", F.col("id").alias("own"), F.explode(F.array_distinct("after")).alias("id"))
+    waits = waits.select(
+        "conv_id", "id", "turn", F.lit("wait").alias("what"), F.when(F.col("id") == F.col("own"), 0).otherwise(2).alias("rank"),
+        "position", F.lit(0).cast("bigint").alias("digest"), F.col("key").alias("source"), none.alias("call"),
     )
+    answers = results.where("turn is not null").select(
+        "conv_id", F.col("call_id").alias("id"), "turn", F.lit("result").alias("what"), F.lit(0).alias("rank"),
+        F.lit(0).alias("position"), F.lit(0).cast("bigint").alias("digest"), F.col("key").alias("source"), none.alias("call"),
+    )
+    events = made.unionByName(waits).unionByName(answers).where("conv_id is not null and id is not null")
+    order = Window.partitionBy("conv_id", "id").orderBy(F.col("turn").asc_nulls_last(), "rank", "position", "digest")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return stored(events.select(
+        "what", "source", F.last("call", True).over(so_far).alias("latest"), F.first("call", True).over(everywhere).alias("first"),
+        F.count("call").over(so_far).alias("number"),
+    ), "references")
 
 
-def topological_steps(calls: DataFrame) -> DataFrame:
+def topological_steps(calls: DataFrame, waits: DataFrame) -> DataFrame:
     """``calls`` with ``step``: 0 for a call that waits for none, else one more than the latest it waits for.
 
-    Ids that name no call of the conversation are ignored. Calls that wait for
-    each other in a circle, or for such calls, have a null step. One round per
-    step settles the calls whose predecessors are all settled.
+    ``waits`` has the ``key`` of a call and that of a call it needs. Calls that
+    wait for each other in a circle, or for such calls, have a null step. One
+    round per step settles the calls whose predecessors are all settled.
     """
-    waits = calls.select("conv_id", "id", F.explode("after").alias("needed")).distinct()
-    known = calls.select("conv_id", F.col("id").alias("needed"))
-    waits = stored(waits.join(known, ["conv_id", "needed"], "left_semi"), "waits")
-    settled = stored(
-        calls.select("conv_id", "id").join(waits, ["conv_id", "id"], "left_anti").withColumn("step", F.lit(0)), "steps"
-    )
+    settled = stored(calls.select("key").join(waits, "key", "left_anti").withColumn("step", F.lit(0)), "steps")
     done, step = settled, 0
     while True:
-        ready = done.select("conv_id", F.col("id").alias("needed"))
-        left = stored(waits.join(ready, ["conv_id", "needed"], "left_anti"), "waits")
+        left = stored(waits.join(done.select(F.col("key").alias("needed")), "needed", "left_anti"), "waits")
         step += 1
-        fresh = waits.select("conv_id", "id").distinct().join(left, ["conv_id", "id"], "left_anti")
+        fresh = waits.select("key").distinct().join(left, "key", "left_anti")
         fresh = stored(fresh.withColumn("step", F.lit(step)), "steps")
         if fresh.isEmpty():
-            return calls.join(settled, ["conv_id", "id"], "left")
+            return calls.join(settled, "key", "left")
         settled, done = settled.unionByName(fresh), fresh
         waits = left
 
@@ -109,28 +117,53 @@ def formatted_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Sorted by ``turn``, ``step`` and ``call_id`` within a conversation, the rows
     are in an order that can be run: a call stands after those it waits for.
-    Rows are never gathered by conversation, so one of any length is spread over
-    tasks. A tool's result stands inside its call; results without a call and
-    all other turns have rows of their own. Calls in a circle have a null step
-    and the fault ``circular``.
+    Conversations are never gathered whole, only the places of each id.
+
+    Every call has a row, also with the fault ``missing id`` or ``repeated id``
+    (used by an earlier call of the conversation). A tool's result belongs to the
+    latest earlier call of its id and stands inside it. Results without such a
+    call (``no call``), further results of a call (``surplus result``) and all
+    other turns have rows of their own. Calls in a circle have a null step and
+    the fault ``circular``. Ids in ``after`` that name no call are ignored.
     """
-    calls = stored(linked_calls(messages), "calls")
-    calls = checked_calls(topological_steps(calls), tools)
-    answered = calls.where("result_turn is not null").select("conv_id", F.col("id").alias("call_id")).distinct()
-    results = messages.where("role = 'tool'")
-    turns = messages.where("role is null or role != 'tool'").select("conv_id", "turn", "role", "text", "call_id")
-    turns = turns.unionByName(
-        results.join(answered, ["conv_id", "call_id"], "left_anti").select("conv_id", "turn", "role", "text", "call_id")
+    # Keys are fixed once they are written.
+    calls = messages.select("conv_id", "turn", F.posexplode("calls").alias("position", "call")).select(
+        "conv_id", "turn", "position", "call.id", "call.name", "call.arguments", "call.after"
+    )
+    calls = stored(calls.withColumn("key", F.monotonically_increasing_id()), "calls")
+    results = messages.where("role = 'tool'").select("conv_id", "turn", "role", "text", "call_id")
+    results = stored(results.withColumn("key", F.monotonically_increasing_id()), "results")
+    meant = references(calls, results)
+
+    answers = results.join(
+        meant.where("what = 'result' and latest is not null").select(F.col("source").alias("key"), F.col("latest").alias("call")),
+        "key", "left",
     )
-    plain = turns.select(
-        "conv_id", "turn", F.lit(-1).alias("step"), "call_id",
-        F.when(F.col("role") == "tool", F.array(F.lit("no call"))).otherwise(F.array().cast("array<string>")).alias("faults"),
+    taken = answers.where("call is not null").groupBy("call").agg(
+        F.min(F.struct("turn", F.col("text").alias("result"), F.col("key").alias("result_key"))).alias("answer")
+    )
+    taken = stored(taken.select(F.col("call").alias("key"), "answer.result", "answer.result_key"), "answers")
+    others = answers.join(taken.select(F.col("result_key").alias("key")), "key", "left_anti").withColumn(
+        "faults", F.array(F.when(F.col("call").isNull(), "no call").otherwise("surplus result"))
+    )
+    turns = messages.where("role is null or role != 'tool'").withColumn("faults", F.array().cast("array<string>"))
+    columns = ["conv_id", "turn", "role", "text", "call_id", "faults"]
+    plain = turns.select(columns).unionByName(others.select(columns)).select(
+        "conv_id", "turn", F.lit(-1).alias("step"), "call_id", "faults",
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("message"),
     )
-    circular = F.when(F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>"))
+
+    waits = meant.where("what = 'wait'").select(F.col("source").alias("key"), F.coalesce("latest", "first").alias("needed"))
+    calls = topological_steps(calls, waits.where("needed is not null").distinct())
+    repeated = meant.where("what = 'call' and number > 1").select(F.col("source").alias("key"), F.lit(True).alias("repeated"))
+    calls = checked_calls(calls.join(taken, "key", "left").join(repeated, "key", "left"), tools)
+    more = F.array_compact(F.array(
+        F.when(F.col("id").isNull(), "missing id"), F.when(F.col("repeated"), "repeated id"),
+        F.when(F.col("step").isNull(), "circular"),
+    ))
     # Raw JSON is put into JSON as parsed values, whose keys stay sorted.
     linked = calls.select(
-        "conv_id", "turn", "step", F.col("id").alias("call_id"), F.concat("faults", circular).alias("faults"),
+        "conv_id", "turn", "step", F.col("id").alias("call_id"), F.concat("faults", more).alias("faults"),
         F.to_json(F.struct(
             F.try_parse_json("canonical").alias("arguments"), F.col("id"), F.col("name"), F.col("result"),
             F.lit("call").alias("role"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 from collections import Counter
 
 import numpy as np
@@ -181,3 +182,33 @@ def test_tool_calls(spark):
                       "u": ["unknown tool"], "t": ["missing q"]}
     assert [r.faults for r in found if r.call_id == "none"] == [["no call"]] and len(found) == 5 + 9
     assert formatted_messages(messages.limit(0), tools).count() == 0
+
+
+def test_repeated_and_missing_call_ids(spark):
+    """Made-up chat turns that use the id ``a`` again, repeat a row and leave ids out."""
+    def call(name, text, after=()):
+        return (name, "find", f'{{"q":"{text}"}}', list(after))
+
+    again = (2, 1, "assistant", None, None, [call("r", "twice")])
+    rows = [
+        (1, 1, "assistant", None, None, [call("a", "one")]), (1, 2, "tool", "first", "a", None), (1, 3, "tool", "more", "a", None),
+        (1, 4, "assistant", None, None, [call("a", "two", ["a"]), call("b", "three", ["a"]), call(None, "four"), call(None, "five")]),
+        (1, 5, "tool", "second", "a", None), (1, 0, "tool", "early", "a", None), again, again, (2, 2, "tool", "once", "r", None),
+        (3, None, "assistant", None, None, [call("n", "no turn")]), (None, 1, "assistant", None, None, [call("n", "no conversation")]),
+    ]
+    schema = ("conv_id long, turn long, role string, text string, call_id string, "
+              "calls array<struct<id:string,name:string,arguments:string,after:array<string>>>")
+    tools = spark.createDataFrame(
+        [("find", [("q", "string", True)])], "name string, parameters array<struct<name:string,kind:string,required:boolean>>"
+    )
+    found = [(r.step, r.faults, json.loads(r.message)) for r in formatted_messages(spark.createDataFrame(rows, schema), tools).collect()]
+    calls = [(m["arguments"]["q"], step, faults, m.get("result")) for step, faults, m in found if m["role"] == "call"]
+    assert sorted(calls, key=str) == sorted([
+        ("one", 0, [], "first"), ("two", 1, ["repeated id"], "second"), ("three", 2, [], None), ("four", 0, ["missing id"], None),
+        ("five", 0, ["missing id"], None), ("twice", 0, [], None), ("twice", 0, ["repeated id"], "once"),
+        ("no turn", 0, [], None), ("no conversation", 0, [], None),
+    ], key=str)
+    assert sorted((m["content"], faults) for _, faults, m in found if m["role"] == "tool") == [
+        ("early", ["no call"]), ("more", ["surplus result"])
+    ]
+    assert sum(m["role"] == "assistant" for _, _, m in found) == 6
