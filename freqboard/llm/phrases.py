@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from freqboard.llm.count_automaton import CountAutomaton
 from freqboard.llm.tables import stored
-from freqboard.llm.text_arrays import Words, batches, mix, utf8, words_of
+from freqboard.llm.text_arrays import Words, batches, mix, text_slices, words_of
 from freqboard.sources.tables import read_table, spread
 
 LONGEST = 4
@@ -52,20 +52,20 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[list[str], Words, np.ndarray,
 
     The last word has no next one; its pair counts as none.
     """
-    languages = [UNKNOWN_LANGUAGE if language is None else language for language in batch["lang"].to_pylist()]
-    texts = [text.lower() for text in utf8(batch["text"].to_pylist())]  # bytes: only A-Z change
-    for first, run in batches(texts, BATCH_BYTES):
-        words = words_of(run, _SEPARATORS)
-        if not len(words.hashes):
-            continue
-        of_text = np.array([_language_key(language) for language in languages[first:first + len(run)]], np.uint64)
-        single = mix(words.hashes + of_text[words.owners])
-        pair = np.zeros(len(single), np.uint64)
-        pair[:-1] = mix(single[:-1] * _STEP + words.hashes[1:])
-        piece = np.cumsum(_ENDS_PIECE[words.data], dtype=np.int32)[words.starts]
-        joined = np.zeros(len(single), bool)
-        joined[:-1] = piece[1:] == piece[:-1]
-        yield languages[first:first + len(run)], words, single, pair, joined
+    for part, texts in text_slices(batch, "text"):
+        languages = [UNKNOWN_LANGUAGE if language is None else language for language in part["lang"].to_pylist()]
+        for first, run in batches(texts, BATCH_BYTES):
+            words = words_of([text.lower() for text in run], _SEPARATORS)  # bytes: only A-Z change
+            if not len(words.hashes):
+                continue
+            of_text = np.array([_language_key(language) for language in languages[first:first + len(run)]], np.uint64)
+            single = mix(words.hashes + of_text[words.owners])
+            pair = np.zeros(len(single), np.uint64)
+            pair[:-1] = mix(single[:-1] * _STEP + words.hashes[1:])
+            piece = np.cumsum(_ENDS_PIECE[words.data], dtype=np.int32)[words.starts]
+            joined = np.zeros(len(single), bool)
+            joined[:-1] = piece[1:] == piece[:-1]
+            yield languages[first:first + len(run)], words, single, pair, joined
 
 
 def _key_counts(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -107,6 +108,13 @@ def utf8(texts: list[str | None]) -> list[bytes]:
     return [text.encode("utf-8", "replace") if isinstance(text, str) else b"" for text in texts]
 
 
+def text_slices(batch: pa.RecordBatch, column: str, rows: int = 1024) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of ``batch`` with their texts as UTF-8, nulls as empty ones; only one part's texts are held at a time."""
+    for first in range(0, batch.num_rows, rows):
+        part = batch.slice(first, rows)
+        yield part, [text or b"" for text in part[column].cast(pa.binary()).to_pylist()]
+
+
 class HashIndex:
     """Positions of 64-bit hashes in a fixed list of distinct ones.
 

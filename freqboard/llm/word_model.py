@@ -24,15 +24,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from freqboard.llm.labelled import fold
 from freqboard.llm.tables import stored
-from freqboard.llm.text_arrays import batches, mix, utf8, words_of
+from freqboard.llm.text_arrays import batches, mix, text_slices, words_of
 from freqboard.session import new_work_dir
 from freqboard.sources.tables import read_table, spread
 
 #: Words of a chunk; a longer text is a chunk of its own.
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 #: Keys of one group in which totals are formed.
 GROUP_KEYS = 1 << 21
 #: One in so many learned texts is held out for the mixture weights.
@@ -67,16 +68,16 @@ def _chunks(docs: DataFrame, id_type: str) -> DataFrame:
         number, ids, roles, held, id_arrow = 0, [], [], [], None
         for batch in source:
             id_arrow = batch["id"].type
-            texts = [text.lower() for text in utf8(batch["text"].to_pylist())]  # bytes: only A-Z change
-            all_ids, all_roles = batch["id"].to_pylist(), batch["role"].to_pylist()
-            for first, run in batches(texts):
-                words = words_of(run)
-                held.append(np.insert(words.hashes, words.bounds[1:], _END))
-                ids += all_ids[first:first + len(run)]
-                roles += all_roles[first:first + len(run)]
-                if sum(map(len, held)) >= CHUNK_WORDS:
-                    yield chunk(number, ids, roles, held, id_arrow)
-                    number, ids, roles, held = number + 1, [], [], []
+            for part, texts in text_slices(batch, "text"):
+                part_ids, part_roles = part["id"].to_pylist(), part["role"].to_pylist()
+                for first, run in batches(texts):
+                    words = words_of([text.lower() for text in run])  # bytes: only A-Z change
+                    held.append(np.insert(words.hashes, words.bounds[1:], _END))
+                    ids += part_ids[first:first + len(run)]
+                    roles += part_roles[first:first + len(run)]
+                    if sum(map(len, held)) >= CHUNK_WORDS:
+                        yield chunk(number, ids, roles, held, id_arrow)
+                        number, ids, roles, held = number + 1, [], [], []
         if held:
             yield chunk(number, ids, roles, held, id_arrow)
 
@@ -111,7 +112,27 @@ class _Chunk:
         return np.bincount(self.word[mine], minlength=len(self.keys)) + np.bincount(self.pair[mine], minlength=len(self.keys))
 
 
-_LISTS = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+#: Counts travel as 16 bits; from this one on, they stand in a second list.
+_LARGE = (1 << 15) - 1
+_COUNTS = [pa.list_(pa.int16()), pa.list_(pa.int64())]
+
+
+def _narrowed(counts: list[np.ndarray]) -> list[list[np.ndarray]]:
+    return [[np.minimum(c, _LARGE).astype(np.int16) for c in counts], [c[c >= _LARGE] for c in counts]]
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].combine_chunks().flatten().to_numpy()
+
+
+def _widened(table: pa.Table, name: str) -> np.ndarray:
+    counts = _flat(table, name).astype(np.int64)
+    counts[counts == _LARGE] = _flat(table, f"{name}_large")
+    return counts
+
+
+def _count_columns(*names: str) -> str:
+    return ", ".join(f"{name} array<smallint>, {name}_large array<bigint>" for name in names)
 
 
 def _questions(chunks: DataFrame, group_bits: int) -> DataFrame:
@@ -122,46 +143,44 @@ def _questions(chunks: DataFrame, group_bits: int) -> DataFrame:
                 chunk = _Chunk.of(batch, i)
                 groups = (chunk.keys >> np.uint64(63 - group_bits) >> np.uint64(1)).astype(np.int64)
                 cuts = np.flatnonzero(np.diff(groups, prepend=-1))
-                parts = [np.split(column, cuts[1:]) for column in
-                         (chunk.keys.view(np.int64), chunk.counts(_COUNTED), chunk.counts(_HELD_OUT))]
-                yield _row(["key_group", "chunk", "keys", "counted", "held_out"],
-                           [groups[cuts], [batch["chunk"][i].as_py()] * len(cuts), *parts],
-                           [pa.int64(), pa.int64(), *_LISTS])
+                keys, counted, held_out = [np.split(column, cuts[1:]) for column in
+                                           (chunk.keys.view(np.int64), chunk.counts(_COUNTED), chunk.counts(_HELD_OUT))]
+                yield _row(["key_group", "chunk", "keys", "counted", "counted_large", "held_out", "held_out_large"],
+                           [groups[cuts], [batch["chunk"][i].as_py()] * len(cuts), keys, *_narrowed(counted), *_narrowed(held_out)],
+                           [pa.int64(), pa.int64(), pa.list_(pa.int64()), *_COUNTS, *_COUNTS])
 
     return chunks.select("chunk", "roles", "sizes", "words", "tokens").mapInArrow(
-        ask, "key_group bigint, chunk bigint, keys array<bigint>, counted array<bigint>, held_out array<bigint>")
+        ask, f"key_group bigint, chunk bigint, keys array<bigint>, {_count_columns('counted', 'held_out')}")
 
 
 def _answers(questions: DataFrame) -> DataFrame:
-    """The totals over all chunks in the order of each question's keys.
+    """Totals over all chunks in the order of each question's keys: ``counted`` ones and ``learned`` (with held-out) ones.
 
-    ``n_counted``, ``n_held_out`` and ``n_words`` stand in one row of each group:
-    the words counted and held out there, and how many different ones.
+    ``n_counted``, ``n_learned`` and ``n_words`` stand in one row of each group:
+    the words counted and learned there, and how many different ones.
     """
     def total(table: pa.Table) -> pa.Table:
-        keys, mine = np.unique(table["keys"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-        totals = []
-        for name in ("counted", "held_out"):
-            sums = np.zeros(len(keys), np.int64)
-            np.add.at(sums, mine, table[name].combine_chunks().flatten().to_numpy())
-            totals.append(sums)
+        keys, mine = np.unique(_flat(table, "keys"), return_inverse=True)
+        counted, learned = np.zeros((2, len(keys)), np.int64)
+        np.add.at(counted, mine, _widened(table, "counted"))
+        np.add.at(learned, mine, _widened(table, "held_out"))
+        learned += counted
         words = keys & 1 == 1
-        once = [int(totals[0][words].sum()), int(totals[1][words].sum()), int((totals[0] + totals[1])[words].astype(bool).sum())]
+        once = {"n_counted": counted[words].sum(), "n_learned": learned[words].sum(), "n_words": (learned[words] > 0).sum()}
         cuts = np.cumsum(table["keys"].combine_chunks().value_lengths().to_numpy())[:-1]
-        return pa.table({
-            "chunk": table["chunk"], "key_group": table["key_group"],
-            **{name: pa.array(np.split(sums[mine], cuts), pa.list_(pa.int64())) for name, sums in zip(("counted", "held_out"), totals)},
-            **{name: pa.array([n] + [0] * (table.num_rows - 1), pa.int64()) for name, n in zip(("n_counted", "n_held_out", "n_words"), once)},
-        })
+        columns = {"chunk": table["chunk"], "key_group": table["key_group"]}
+        for name, totals in (("counted", counted), ("learned", learned)):
+            columns[name], columns[f"{name}_large"] = map(pa.array, _narrowed(np.split(totals[mine], cuts)), _COUNTS)
+        return pa.table(columns | {name: pa.array([int(n)] + [0] * (table.num_rows - 1)) for name, n in once.items()})
 
     return questions.groupBy("key_group").applyInArrow(
-        total, "chunk bigint, key_group bigint, counted array<bigint>, held_out array<bigint>, "
-               "n_counted bigint, n_held_out bigint, n_words bigint")
+        total, f"chunk bigint, key_group bigint, {_count_columns('counted', 'learned')}, "
+               "n_counted bigint, n_learned bigint, n_words bigint")
 
 
-def _in_order(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    answers = answers.sort_by("key_group")
-    return tuple(answers[name].combine_chunks().flatten().to_numpy() for name in ("counted", "held_out"))
+def _with_totals(chunks: DataFrame, answers: DataFrame, name: str) -> PandasCogroupedOps:
+    """Each chunk with its answers of one kind."""
+    return chunks.groupBy("chunk").cogroup(answers.select("chunk", "key_group", name, f"{name}_large").groupBy("chunk"))
 
 
 def _contexts(counts: np.ndarray) -> np.ndarray:
@@ -174,13 +193,13 @@ def _held_out_estimates(chunks: DataFrame, answers: DataFrame, n_counted: int) -
     def estimate(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [np.zeros(0)] * 3
         if left.num_rows:
-            chunk, (counted, _) = _Chunk.of(left, 0), _in_order(right)
+            chunk, counted = _Chunk.of(left, 0), _widened(right.sort_by("key_group"), "counted")
             at = np.flatnonzero(chunk.role == _HELD_OUT)
             before = counted[chunk.context[at]]
             found = [_contexts(before), counted[chunk.pair[at]] / np.maximum(before, 1), counted[chunk.word[at]] / max(n_counted, 1)]
         return pa.table({"context": found[0].astype(np.int32), "of_pair": found[1], "of_word": found[2]})
 
-    pairs = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    pairs = _with_totals(chunks, answers, "counted").applyInArrow(
         estimate, "context int, of_pair double, of_word double")
     return pairs.groupBy("context", "of_pair", "of_word").agg(F.count("*").alias("n"))
 
@@ -210,7 +229,7 @@ def _mixture(estimates: DataFrame, n_words: int) -> np.ndarray:
 def _scores(chunks: DataFrame, answers: DataFrame, weights: np.ndarray, n_tokens: int, n_words: int, id_type: str) -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         chunk = _Chunk.of(left, 0)
-        counts = np.add(*_in_order(right))
+        counts = _widened(right.sort_by("key_group"), "learned")
         word, before = counts[chunk.word], counts[chunk.context]
         base = np.log10((word + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
         mine = weights[_contexts(before)]
@@ -223,7 +242,7 @@ def _scores(chunks: DataFrame, answers: DataFrame, weights: np.ndarray, n_tokens
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(mixed, starts),
         })
 
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return _with_totals(chunks, answers, "learned").applyInArrow(
         score, f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
@@ -257,16 +276,15 @@ def word_model_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id")
     chunks = _in_buckets(_chunks(docs, id_type), docs.rdd.getNumPartitions())
     n_keys = chunks.agg(F.sum(F.size("tokens") + F.size("words"))).first()[0] or 0
     answers = stored(_answers(_questions(chunks, (n_keys // GROUP_KEYS).bit_length())), "totals")
-    n_counted, n_held_out, n_words = [
-        n or 0 for n in answers.agg(F.sum("n_counted"), F.sum("n_held_out"), F.sum("n_words")).first()]
-    answers = answers.select("chunk", "key_group", "counted", "held_out")
-    if n_counted + n_held_out:
+    n_counted, n_learned, n_words = [
+        n or 0 for n in answers.agg(F.sum("n_counted"), F.sum("n_learned"), F.sum("n_words")).first()]
+    if n_learned:
         weights = _mixture(stored(_held_out_estimates(chunks, answers, n_counted), "held-out"), n_words)
     else:
         weights = np.tile([0.0, 0.0, 1.0], (CONTEXTS, 1))
-    scores = _scores(chunks, answers, weights, n_counted + n_held_out, n_words, id_type)
-    return scores.select(F.col("id").alias(id_column), "n_tokens", "n_known",
-                         F.lit(n_counted + n_held_out).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return _scores(chunks, answers, weights, n_learned, n_words, id_type).select(
+        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(n_learned).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

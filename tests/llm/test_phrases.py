@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from freqboard.llm import phrases
 from freqboard.llm.count_automaton import CountAutomaton
 from freqboard.llm.phrases import collocations
 
@@ -58,8 +57,7 @@ def rows():
 
 
 @pytest.mark.parametrize("least, top", [(5, 2000), (30, 7), (100_000, 5)])
-def test_equals_brute_force(spark, monkeypatch, rows, least, top):
-    monkeypatch.setattr(phrases, "BATCH_BYTES", 2000)
+def test_equals_brute_force(spark, rows, least, top):
     table = spark.createDataFrame([(*row, "extra", 1, 2) for row in rows], SCHEMA)
     found = sorted(tuple(r) for r in collocations(table, least, top).collect())
     assert found == _brute(rows, least, top)

@@ -33,7 +33,7 @@ def _rows(n=400):
             at = (at * 7 + int(random.integers(3))) % 60  # three words follow each
         rows.append((i, " ".join(text), i % 5 != 1))
     return rows + [(900, None, True), (901, "", False), (902, "new \x0bÉTÉ word1", False), (None, "word1 word2", None), rows[0],
-                   (903, "word1 word8 " * 4000, False)]
+                   (903, "word1 word8 " * 4000, False), (904, "loud " * 40_000, True)]
 
 
 def _scores(spark, rows):
