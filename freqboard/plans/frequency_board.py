@@ -5,6 +5,10 @@
 either consumer has recorded plus the items stored by sketch runs, by their
 estimates. ``exact`` sums the stored partial counts and does not catch up
 first, so it reflects the exact runs so far. Both return ``rank, item, cnt``.
+
+Candidates are stored on the first call that meets them, so later calls decode no
+old files, and boards stay the same once those are gone. Without a saved sketch
+and without events the board is empty.
 """
 
 from __future__ import annotations
@@ -19,7 +23,6 @@ from freqboard.plans.run_queries import SKETCH_REFRESH_RUN_SQL
 from freqboard.plans.sql_fragments import board_sql, item_buckets_cte
 from freqboard.session import new_work_dir
 from freqboard.sources import ledger as led
-from freqboard.sources.event_log import valid_events
 from freqboard.sources.store import StateStore
 from freqboard.sources.tables import read_table, spread
 
@@ -38,10 +41,10 @@ def board(event_files: DataFrame, entries: DataFrame, partial_counts: DataFrame
         cells = runs.run_sketch_refresh(event_files, store, entries, snapshots, width, depth)
     else:
         cells = runs.current_sketch(store, snapshots, width, depth)
-    all_entries = entries.unionByName(store.ledger().select("consumer", "file_name"))
-    recorded = led.consumed_by_any(valid_events(event_files).select("file_name", "item"), all_entries)
-    candidates = recorded.select("item").unionByName(runs.stored_candidates(store))
-    return frequency_board(estimate(candidates, cells, width, depth, out="cnt"), k)
+    if not runs.has_sketch(store, snapshots, width, depth):
+        return store.spark.createDataFrame([], "rank int, item string, cnt bigint")
+    runs.store_candidates(store, event_files, entries.unionByName(store.ledger().select("consumer", "file_name")))
+    return frequency_board(estimate(runs.stored_candidates(store), cells, width, depth, out="cnt"), k)
 
 
 def frequency_board_query(spark: SparkSession, tables_dir: str, mode: str = "approximate", k: int = DEFAULT_K,

@@ -18,21 +18,27 @@ quarantines them and makes no batch. Each consumer has one run at a time.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqboard.functions.decode import decode_events
 from freqboard.operators.counts import exact_counts, merge_counts
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, build_sketch, merge_sketches
+from freqboard.session import materialize
 from freqboard.sources.event_log import ARCHIVE, JSON_SUFFIX, LIVE, decoded_log, read_json_dir, scan_live_log
-from freqboard.sources.ledger import EXACT, SKETCH, unconsumed
-from freqboard.sources.snapshots import dense_sketch, load_snapshots
-from freqboard.sources.store import CANDIDATES, LEDGER, PARTIAL_COUNTS, STAGED, StateStore
+from freqboard.sources.ledger import EXACT, SKETCH, consumed_by_any, unconsumed
+from freqboard.sources.snapshots import dense_sketch, load_snapshots, validate_snapshots
+from freqboard.sources.store import CANDIDATES, COMPACTED, CONTENTS, LEDGER, PARTIAL_COUNTS, STAGED, StateStore
 from freqboard.sources.store import SKETCH as SKETCH_TABLE
 
 DEFAULT_EVENT_TYPE = "view"
-#: Names under which the store keeps compacted sketches, and rejects of runs without a valid event.
-COMPACTED, QUARANTINE = "compacted", "quarantine"
+#: The name under which the store keeps rejects of runs without a valid event.
+QUARANTINE = "quarantine"
+#: Names of state from outside the store in the contents of a compaction.
+COUNT_HISTORY, SNAPSHOTS = "partial_counts", "sketch_snapshots"
 
 
 def _all_entries(base_entries: DataFrame | None, store: StateStore, consumer: str) -> DataFrame:
@@ -43,7 +49,7 @@ def _all_entries(base_entries: DataFrame | None, store: StateStore, consumer: st
 
 
 def _stage_unconsumed(store: StateStore, event_files: DataFrame, entries: DataFrame, consumer: str,
-                      batch_id: int, attempt: str) -> DataFrame | None:
+                      batch_id: int, attempt: str, folders: tuple[str, ...] = (LIVE,)) -> DataFrame | None:
     """The valid events of the consumer's new files, frozen for this attempt; None if there are none.
 
     New files are those neither in its ledger nor in quarantine. New rejects go
@@ -52,9 +58,10 @@ def _stage_unconsumed(store: StateStore, event_files: DataFrame, entries: DataFr
     def new(files: DataFrame) -> DataFrame:
         return unconsumed(files, entries, consumer).join(store.quarantined().select("file_name"), "file_name", "left_anti")
 
-    if new(scan_live_log(event_files).select("file_name")).isEmpty():
+    names = event_files.where(F.col("folder").isin(*folders) & F.col("file_name").endswith(JSON_SUFFIX)).select("file_name")
+    if new(names).isEmpty():
         return None
-    fresh = new(decoded_log(event_files)).select(
+    fresh = new(decoded_log(event_files, folders)).select(
         "file_name", "item", "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
     )
     staged = store.write(fresh, STAGED, consumer, batch_id, attempt)
@@ -75,10 +82,10 @@ def next_batch_id(store: StateStore, consumer: str, floor_id: int | None = None)
 
 
 def run_exact_batch(event_files: DataFrame, store: StateStore, base_entries: DataFrame | None = None,
-                    base_partial_counts: DataFrame | None = None) -> DataFrame:
+                    base_partial_counts: DataFrame | None = None, folders: tuple[str, ...] = (LIVE,)) -> DataFrame:
     """One incremental exact run; returns the new batch as ``item, cnt`` (empty when nothing is new).
 
-    Counts the live valid events whose file is not in the exact ledger, stores
+    Counts the valid events of ``folders`` whose file is not in the exact ledger, stores
     them as a new partial-count batch, quarantines rejected files once, and
     then appends the consumed names to the exact ledger.
     """
@@ -86,7 +93,8 @@ def run_exact_batch(event_files: DataFrame, store: StateStore, base_entries: Dat
     if base_partial_counts is not None:
         floor_id = base_partial_counts.agg(F.max("batch_id")).first()[0]
     n, attempt = next_batch_id(store, EXACT, floor_id), store.new_attempt()
-    valid = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, EXACT), EXACT, n, attempt)
+    valid = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, EXACT), EXACT, n, attempt,
+                              folders)
     if valid is None:
         return store.spark.createDataFrame([], "item string, cnt bigint")
     counts = exact_counts(valid).withColumn("written_at", F.current_timestamp())
@@ -97,11 +105,22 @@ def run_exact_batch(event_files: DataFrame, store: StateStore, base_entries: Dat
 
 
 def stored_partial_counts(store: StateStore, base_partial_counts: DataFrame | None = None) -> DataFrame:
-    """``batch_id, item, cnt``: base rows as stored plus the store's committed batches."""
-    mine = store.committed(PARTIAL_COUNTS, EXACT).select("batch_id", "item", "cnt")
-    if base_partial_counts is None:
-        return mine
-    return base_partial_counts.select("batch_id", "item", "cnt").unionByName(mine)
+    """``batch_id, item, cnt``: base rows as stored plus the store's committed batches.
+
+    Batches that have been compacted come as one, under the largest of their ids.
+    """
+    version = store.last_committed_batch(COMPACTED)
+    parts = [store.not_compacted(store.committed(PARTIAL_COUNTS, EXACT), EXACT, "batch_id", version)]
+    if base_partial_counts is not None:
+        parts.append(store.not_compacted(base_partial_counts, COUNT_HISTORY, "batch_id", version))
+    if version is not None:
+        held = store.committed(CONTENTS, COMPACTED).where(
+            (F.col("batch_id") == version) & F.col("source").isin(EXACT, COUNT_HISTORY))
+        largest = held.agg(F.max("id")).first()[0]
+        compacted = store.committed(PARTIAL_COUNTS, COMPACTED).where(F.col("batch_id") == version)
+        parts.append(compacted.withColumn("batch_id", F.lit(largest).cast("bigint")))
+    columns = ["batch_id", "item", "cnt"]
+    return reduce(DataFrame.unionByName, [part.select(columns) for part in parts])
 
 
 def restored_sketch(snapshots: DataFrame | None, width: int, depth: int) -> DataFrame | None:
@@ -126,39 +145,117 @@ def run_sketch_refresh(event_files: DataFrame, store: StateStore, base_entries:
     n, attempt = next_batch_id(store, SKETCH), store.new_attempt()
     valid = _stage_unconsumed(store, event_files, _all_entries(base_entries, store, SKETCH), SKETCH, n, attempt)
     if valid is not None:
-        delta = build_sketch(valid, width, depth).select(
-            "row_idx", "bucket", "cnt", F.lit(width).alias("width"), F.lit(depth).alias("depth")
-        )
-        store.write(delta, SKETCH_TABLE, SKETCH, n, attempt)
-        store.write(valid.select("item").distinct(), CANDIDATES, SKETCH, n, attempt)
-        store.write(valid.select("file_name"), LEDGER, SKETCH, n, attempt)
-        store.commit(SKETCH, n, attempt)
+        add_sketch_batch(store, valid, n, attempt, width, depth)
     return current_sketch(store, snapshots, width, depth)
 
 
+def add_sketch_batch(store: StateStore, valid: DataFrame, batch_id: int, attempt: str, width: int, depth: int) -> None:
+    """Store the sketch, the candidates and the file names of ``valid`` (``file_name, item``), then commit them."""
+    delta = build_sketch(valid, width, depth).select(
+        "row_idx", "bucket", "cnt", F.lit(width).alias("width"), F.lit(depth).alias("depth")
+    )
+    store.write(delta, SKETCH_TABLE, SKETCH, batch_id, attempt)
+    store.write(valid.select("item").distinct(), CANDIDATES, SKETCH, batch_id, attempt)
+    store.write(valid.select("file_name"), LEDGER, SKETCH, batch_id, attempt)
+    store.commit(SKETCH, batch_id, attempt)
+
+
 def current_sketch(store: StateStore, snapshots: DataFrame | None = None, width: int = DEFAULT_WIDTH,
                    depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Cells of saved snapshots plus every committed delta; a delta of other dimensions is an error.
 
-    Once the store has been compacted, its compacted sketch stands for the
-    snapshots and for the deltas up to then, so ``snapshots`` is not added again.
+    What the store's latest compaction stands for is read from its compacted
+    sketch; snapshots and deltas that came later are added.
     """
-    deltas = store.sketch_deltas(width, depth, SKETCH)
-    parts = []
-    if (upto := store.last_committed_batch(COMPACTED)) is not None:
-        deltas, snapshots = deltas.where(F.col("batch_id") > upto), None
-        parts.append(store.sketch_deltas(width, depth, COMPACTED).where(F.col("batch_id") == upto)
-                     .select("row_idx", "bucket", "cnt"))
-    parts.append(deltas.select("row_idx", "bucket", "cnt"))
-    restored = restored_sketch(snapshots, width, depth)
-    if restored is not None:
-        parts.append(restored)
+    version = store.last_committed_batch(COMPACTED)
+    parts = [store.not_compacted(store.sketch_deltas(width, depth, SKETCH), SKETCH, "batch_id", version)]
+    if version is not None:
+        parts.append(store.sketch_deltas(width, depth, COMPACTED).where(F.col("batch_id") == version))
+    if snapshots is not None:
+        parts.append(restored_sketch(store.not_compacted(snapshots, SNAPSHOTS, "snapshot_id", version), width, depth))
     return merge_sketches(*parts)
 
 
+def compact(store: StateStore, partial_counts: DataFrame | None = None, snapshots: DataFrame | None = None,
+            width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH, own_snapshot: int | None = None) -> int:
+    """Fold counts and sketches into one count batch and one sketch; returns the compaction's version.
+
+    First the batches and snapshots to be folded are listed, then their sums are
+    written, and one commit switches readers of counts and of the sketch together.
+    Until then they see the state as it was. Batches and snapshots that are not on
+    the list, because they came later or can't be merged, are still read beside the
+    compaction and go into the next one. ``own_snapshot`` names a snapshot made
+    from this compaction, so that it is never added to it.
+    """
+    before = store.last_committed_batch(COMPACTED)
+    version, attempt = next_batch_id(store, COMPACTED), store.new_attempt()
+    # What is folded is fixed here: a batch committed while this runs is not in these two tables.
+    counts = store.not_compacted(store.committed(PARTIAL_COUNTS, EXACT), EXACT, "batch_id", before)
+    counts = counts.select(F.lit(EXACT).alias("source"), "batch_id", "item", "cnt")
+    if partial_counts is not None:
+        history = store.not_compacted(partial_counts, COUNT_HISTORY, "batch_id", before)
+        counts = counts.unionByName(history.select(F.lit(COUNT_HISTORY).alias("source"), "batch_id", "item", "cnt"))
+    deltas = store.not_compacted(store.sketch_deltas(width, depth, SKETCH), SKETCH, "batch_id", before)
+    cells = deltas.select(F.lit(SKETCH).alias("source"), F.col("batch_id").alias("id"), "row_idx", "bucket", "cnt")
+    if snapshots is not None:
+        saved = load_snapshots(store.not_compacted(snapshots, SNAPSHOTS, "snapshot_id", before))
+        saved = saved.where((F.col("width") == width) & (F.col("depth") == depth))
+        cells = cells.unionByName(
+            saved.select(F.lit(SNAPSHOTS).alias("source"), F.col("snapshot_id").alias("id"), "row_idx", "bucket", "cnt"))
+    counts, cells = materialize(counts), materialize(cells)
+
+    held = counts.select("source", F.col("batch_id").alias("id")).unionByName(cells.select("source", "id")).distinct()
+    if own_snapshot is not None:
+        held = held.unionByName(store.spark.createDataFrame([(SNAPSHOTS, own_snapshot)], "source string, id bigint"))
+    counts, cells = counts.select("item", "cnt"), cells.select("row_idx", "bucket", "cnt")
+    if before is not None:
+        def earlier(table: str) -> DataFrame:
+            return store.committed(table, COMPACTED).where(F.col("batch_id") == before)
+
+        held = held.unionByName(earlier(CONTENTS).select("source", "id"))
+        counts = counts.unionByName(earlier(PARTIAL_COUNTS).select("item", "cnt"))
+        cells = cells.unionByName(store.sketch_deltas(width, depth, COMPACTED).where(F.col("batch_id") == before)
+                                  .select("row_idx", "bucket", "cnt"))
+    store.write(held, CONTENTS, COMPACTED, version, attempt)
+    store.write(merge_counts(counts).withColumn("written_at", F.current_timestamp()), PARTIAL_COUNTS, COMPACTED, version, attempt)
+    store.write(merge_sketches(cells).withColumns({"width": F.lit(width), "depth": F.lit(depth)}),
+                SKETCH_TABLE, COMPACTED, version, attempt)
+    store.commit(COMPACTED, version, attempt)
+    return version
+
+
+def has_sketch(store: StateStore, snapshots: DataFrame | None, width: int, depth: int) -> bool:
+    """Whether there is anything to restore: a run's sketch, or an accepted snapshot of these dimensions."""
+    if store.last_committed_batch(SKETCH) is not None:
+        return True
+    held = store.committed(CONTENTS, COMPACTED).where(F.col("source") == SNAPSHOTS)
+    usable = (F.col("width") == width) & (F.col("depth") == depth) & F.col("accepted")
+    return not held.isEmpty() or (snapshots is not None and not validate_snapshots(snapshots).where(usable).isEmpty())
+
+
+def store_candidates(store: StateStore, event_files: DataFrame, entries: DataFrame) -> None:
+    """Store the items of live valid files that either ledger in ``entries`` names, each file once.
+
+    Sketch runs store the items of their own files. This covers files consumed by
+    others, so that boards need the raw log of no file twice.
+    """
+    n, attempt = next_batch_id(store, CANDIDATES), store.new_attempt()
+    known = store.ledger().where(F.col("consumer").isin(SKETCH, CANDIDATES)).select("file_name")
+
+    def new(files: DataFrame) -> DataFrame:
+        return consumed_by_any(files, entries).join(known, "file_name", "left_anti")
+
+    if new(scan_live_log(event_files).select("file_name")).isEmpty():
+        return
+    decoded = materialize(new(decoded_log(event_files)).select("file_name", "item", "reason"))
+    store.write(decoded.where(F.col("reason").isNull()).select("item").distinct(), CANDIDATES, CANDIDATES, n, attempt)
+    store.write(decoded.select("file_name"), LEDGER, CANDIDATES, n, attempt)
+    store.commit(CANDIDATES, n, attempt)
+
+
 def stored_candidates(store: StateStore) -> DataFrame:
-    """``item``: distinct items of every committed sketch run."""
-    return store.committed(CANDIDATES, SKETCH).select("item").distinct()
+    """``item``: distinct items of every committed run, archive move and consumed file stored here; streams keep their own."""
+    return store.committed(CANDIDATES).where(~F.col("consumer").startswith("stream-")).select("item").distinct()
 
 
 def quarantined(store: StateStore) -> DataFrame:
@@ -278,24 +375,22 @@ def merged_counts(store: StateStore, base_partial_counts: DataFrame | None = Non
 
 def compact_sketch(store: StateStore, snapshots: DataFrame | None, out_dir: str, width: int = DEFAULT_WIDTH,
                    depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Fold the saved snapshots and every committed delta into one dense snapshot at ``out_dir``.
+    """Compact the store with these snapshots and write the sketch as one dense snapshot at ``out_dir``.
 
     The result has the snapshot table's shape (``snapshot_id, shard, width,
-    depth, saved_at, state``) and is written to a new location. The store keeps
-    the same cells with the last batch they hold, so later runs go on from them
-    and count nothing twice, whichever snapshots they are given.
-    The dense form is bounded by ``width * depth`` whatever the history.
+    depth, saved_at, state``) and is written to a new location. Later runs go on
+    from the compacted sketch and count nothing twice, whichever snapshots they
+    are given, this one included. The dense form is bounded by ``width * depth``
+    whatever the history.
     """
     spark = store.spark
-    upto, attempt = store.last_committed_batch(SKETCH), store.new_attempt()
-    upto = -1 if upto is None else upto
-    cells = current_sketch(store, snapshots, width, depth).withColumns({"width": F.lit(width), "depth": F.lit(depth)})
-    cells = store.write(cells, SKETCH_TABLE, COMPACTED, upto, attempt)
+    own_id = uuid.uuid4().int >> 65  # 63 bits, a positive bigint
+    version = compact(store, None, snapshots, width, depth, own_id)
+    cells = store.sketch_deltas(width, depth, COMPACTED).where(F.col("batch_id") == version)
     dense = dense_sketch(spark, cells.select("row_idx", "bucket", "cnt"), width, depth)
     row = dense.select(
-        F.lit(1).cast("bigint").alias("snapshot_id"), F.lit("compacted").alias("shard"),
+        F.lit(own_id).cast("bigint").alias("snapshot_id"), F.lit("compacted").alias("shard"),
         "width", "depth", F.current_timestamp().alias("saved_at"), "state",
     )
     row.write.mode("errorifexists").parquet(out_dir)
-    store.commit(COMPACTED, upto, attempt)
     return spark.read.parquet(out_dir)

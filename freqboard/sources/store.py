@@ -7,7 +7,9 @@ Layout: every table is split by consumer, batch id and attempt::
 
 Tables: ``partial_counts`` (item, cnt, written_at), ``sketch`` (row_idx,
 bucket, cnt, width, depth), ``candidates`` (item), ``rejects`` (file_name,
-reason, payload), ``ledger`` (file_name) and ``staged`` (a run's frozen input).
+reason, payload), ``ledger`` (file_name), ``staged`` (a run's frozen input),
+``contents`` (source, id: what a compaction stands for) and ``archived``
+(file_name, payload, landed_at, by landed_day).
 
 Nothing is ever overwritten or deleted. Each write goes to a fresh attempt
 folder, and a run appends its commit row last. Readers keep, for every
@@ -24,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -38,8 +41,13 @@ CANDIDATES = "candidates"
 REJECTS = "rejects"
 LEDGER = "ledger"
 STAGED = "staged"
+CONTENTS = "contents"
+ARCHIVED = "archived"
 COMMITS = "commits"
 
+#: The consumer name under which compactions are stored; their batch ids are versions.
+COMPACTED = "compacted"
+
 _KEYS = [
     StructField("consumer", StringType()),
     StructField("batch_id", LongType()),
@@ -65,6 +73,11 @@ SCHEMAS = {
         StructField("file_name", StringType()), StructField("item", StringType()),
         StructField("reason", StringType()), StructField("payload", StringType()), *_KEYS,
     ]),
+    CONTENTS: StructType([StructField("source", StringType()), StructField("id", LongType()), *_KEYS]),
+    ARCHIVED: StructType([
+        StructField("file_name", StringType()), StructField("payload", StringType()),
+        StructField("landed_at", TimestampType()), *_KEYS, StructField("landed_day", DateType()),
+    ]),
     COMMITS: StructType([*_KEYS, StructField("committed_at", TimestampType())]),
 }
 
@@ -102,11 +115,12 @@ class StateStore:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def write(self, df: DataFrame, table: str, consumer: str, batch_id: int, attempt: str) -> DataFrame:
+    def write(self, df: DataFrame, table: str, consumer: str, batch_id: int, attempt: str,
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write one attempt of one batch into its own new folder and return it read back."""
         keys = [c for c in ("consumer", "batch_id", "attempt") if c in df.columns]
         path = self.path(table, consumer, batch_id, attempt)
-        df.drop(*keys).write.mode("errorifexists").parquet(path)
+        df.drop(*keys).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return self.spark.read.parquet(path)
 
     def commit(self, consumer: str, batch_id: int, attempt: str) -> None:
@@ -135,6 +149,13 @@ class StateStore:
         """Largest committed batch id of a consumer, or None; one scalar aggregate over the commits."""
         return self.commits(consumer).agg(F.max("batch_id")).first()[0]
 
+    def not_compacted(self, df: DataFrame, source: str, id_column: str, version: int | None) -> DataFrame:
+        """Rows of batches or snapshots of ``source`` that compaction ``version`` does not stand for."""
+        if version is None:
+            return df
+        held = self.committed(CONTENTS, COMPACTED).where((F.col("batch_id") == version) & (F.col("source") == source))
+        return df.join(held.select(F.col("id").alias(id_column)), id_column, "left_anti")
+
     def write_rejects(self, rejects: DataFrame, consumer: str, batch_id: int, attempt: str) -> None:
         """Quarantine files that no other batch has quarantined, so each reject is stored once.
 
