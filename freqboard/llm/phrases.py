@@ -32,7 +32,7 @@ from freqboard.sources.tables import read_table, spread
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 #: Bytes of text that make one automaton.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 20
 #: Largest table of bits, as a power of two: 16 MB. A fuller table lets more rare sequences through to step 3.
 MOST_BITS = 27
 #: Marked words and pairs in one range of automata.
