@@ -33,7 +33,7 @@ from freqboard.session import new_work_dir
 from freqboard.sources.tables import read_table, spread
 
 #: Words of a chunk; a longer text is a chunk of its own.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 21
 #: Keys of one group in which totals are formed.
 GROUP_KEYS = 1 << 21
 #: One in so many learned texts is held out for the mixture weights.
@@ -154,7 +154,10 @@ def _questions(chunks: DataFrame, group_bits: int) -> DataFrame:
 
 
 def _answers(questions: DataFrame) -> DataFrame:
-    """Totals over all chunks in the order of each question's keys: ``counted`` ones and ``learned`` (with held-out) ones.
+    """Totals over all chunks in the order of each question's keys.
+
+    ``learned`` holds the counts in all learned texts. ``counted`` leaves out the
+    held-out texts, and the keys that the chunk's own held-out texts lack.
 
     ``n_counted``, ``n_learned`` and ``n_words`` stand in one row of each group:
     the words counted and learned there, and how many different ones.
@@ -163,14 +166,16 @@ def _answers(questions: DataFrame) -> DataFrame:
         keys, mine = np.unique(_flat(table, "keys"), return_inverse=True)
         counted, learned = np.zeros((2, len(keys)), np.int64)
         np.add.at(counted, mine, _widened(table, "counted"))
-        np.add.at(learned, mine, _widened(table, "held_out"))
+        held_out = _widened(table, "held_out")
+        np.add.at(learned, mine, held_out)
         learned += counted
         words = keys & 1 == 1
         once = {"n_counted": counted[words].sum(), "n_learned": learned[words].sum(), "n_words": (learned[words] > 0).sum()}
         cuts = np.cumsum(table["keys"].combine_chunks().value_lengths().to_numpy())[:-1]
         columns = {"chunk": table["chunk"], "key_group": table["key_group"]}
-        for name, totals in (("counted", counted), ("learned", learned)):
-            columns[name], columns[f"{name}_large"] = map(pa.array, _narrowed(np.split(totals[mine], cuts)), _COUNTS)
+        asked = [run[own > 0] for run, own in zip(np.split(counted[mine], cuts), np.split(held_out, cuts))]
+        for name, runs in (("counted", asked), ("learned", np.split(learned[mine], cuts))):
+            columns[name], columns[f"{name}_large"] = map(pa.array, _narrowed(runs), _COUNTS)
         return pa.table(columns | {name: pa.array([int(n)] + [0] * (table.num_rows - 1)) for name, n in once.items()})
 
     return questions.groupBy("key_group").applyInArrow(
@@ -193,7 +198,9 @@ def _held_out_estimates(chunks: DataFrame, answers: DataFrame, n_counted: int) -
     def estimate(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [np.zeros(0)] * 3
         if left.num_rows:
-            chunk, counted = _Chunk.of(left, 0), _widened(right.sort_by("key_group"), "counted")
+            chunk = _Chunk.of(left, 0)
+            counted = np.zeros(len(chunk.keys), np.int64)
+            counted[chunk.counts(_HELD_OUT) > 0] = _widened(right.sort_by("key_group"), "counted")
             at = np.flatnonzero(chunk.role == _HELD_OUT)
             before = counted[chunk.context[at]]
             found = [_contexts(before), counted[chunk.pair[at]] / np.maximum(before, 1), counted[chunk.word[at]] / max(n_counted, 1)]
@@ -251,7 +258,7 @@ def _in_buckets(chunks: DataFrame, least: int) -> DataFrame:
     spark = chunks.sparkSession
     name = f"text_chunks_{uuid.uuid4().hex}"
     buckets = max(least, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chunks.write.bucketBy(min(buckets, 100_000), "chunk").option("path", new_work_dir(spark, "chunks")).saveAsTable(name)
+    chunks.write.bucketBy(min(buckets, 100_000), "chunk").option("compression", "zstd").option("path", new_work_dir(spark, "chunks")).saveAsTable(name)
     return spark.table(name)
 
 
