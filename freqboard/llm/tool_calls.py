@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freqboard.llm.tables import stored
+from freqboard.session import new_work_dir
 
 #: JSON kinds and the types Spark reports for them.
 KINDS = {
@@ -61,19 +62,19 @@ def topological_steps(calls: DataFrame, waits: DataFrame) -> DataFrame:
 
     ``waits`` has the ``key`` of a call and that of a call it needs. Calls that
     wait for each other in a circle, or for such calls, have a null step. One
-    round per step settles the calls whose predecessors are all settled.
+    round per step settles the calls whose predecessors are all settled. Each
+    round adds a part to one table, which is read as a whole in the end.
     """
-    settled = stored(calls.select("key").join(waits, "key", "left_anti").withColumn("step", F.lit(0)), "steps")
-    done, step = settled, 0
+    spark, steps, step = calls.sparkSession, new_work_dir(calls.sparkSession, "steps"), 0
+    fresh = calls.select("key").join(waits, "key", "left_anti")
     while True:
+        fresh.select("key").write.parquet(f"{steps}/step={step}")
+        done = spark.read.schema("key bigint").parquet(f"{steps}/step={step}")
+        if step and done.isEmpty():
+            break
         left = stored(waits.join(done.select(F.col("key").alias("needed")), "needed", "left_anti"), "waits")
-        step += 1
-        fresh = waits.select("key").distinct().join(left, "key", "left_anti")
-        fresh = stored(fresh.withColumn("step", F.lit(step)), "steps")
-        if fresh.isEmpty():
-            return calls.join(settled, "key", "left")
-        settled, done = settled.unionByName(fresh), fresh
-        waits = left
+        fresh, waits, step = waits.select("key").distinct().join(left, "key", "left_anti"), left, step + 1
+    return calls.join(spark.read.schema("key bigint, step int").parquet(steps), "key", "left")
 
 
 def argument_faults(arguments: Column, parameters: Column) -> Column:
@@ -115,8 +116,10 @@ def checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
 def formatted_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """``conv_id, turn, step, call_id, faults, message``: a canonical JSON object for each turn and call.
 
-    Sorted by ``turn``, ``step`` and ``call_id`` within a conversation, the rows
-    are in an order that can be run: a call stands after those it waits for.
+    Sorted by ``turn`` (nulls last), ``step`` and ``call_id`` within a conversation,
+    the rows are in an order that can be run: a call stands after those it waits
+    for. Steps order the calls of one turn; a call that waits for one of a later turn
+    has the fault ``later turn``.
     Conversations are never gathered whole, only the places of each id.
 
     Every call has a row, also with the fault ``missing id`` or ``repeated id``
@@ -153,13 +156,18 @@ def formatted_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("message"),
     )
 
+    turn_of = calls.select(F.col("key").alias("needed"), F.col("turn").alias("needed_turn"))
     waits = meant.where("what = 'wait'").select(F.col("source").alias("key"), F.coalesce("latest", "first").alias("needed"))
-    calls = topological_steps(calls, waits.where("needed is not null").distinct())
+    waits = stored(waits.distinct().join(turn_of, "needed").join(calls.select("key", "turn"), "key"), "waits")
+    calls = topological_steps(calls, waits.where("needed_turn <=> turn").select("key", "needed"))
+    is_later = F.col("turn").isNotNull() & F.coalesce(F.col("needed_turn") > F.col("turn"), F.lit(True))
+    too_early = waits.where(is_later).select("key", F.lit(True).alias("too_early")).distinct()
     repeated = meant.where("what = 'call' and number > 1").select(F.col("source").alias("key"), F.lit(True).alias("repeated"))
-    calls = checked_calls(calls.join(taken, "key", "left").join(repeated, "key", "left"), tools)
+    calls = checked_calls(calls.join(taken, "key", "left").join(repeated, "key", "left")
+                          .join(too_early, "key", "left"), tools)
     more = F.array_compact(F.array(
         F.when(F.col("id").isNull(), "missing id"), F.when(F.col("repeated"), "repeated id"),
-        F.when(F.col("step").isNull(), "circular"),
+        F.when(F.col("step").isNull(), "circular"), F.when(F.col("too_early"), "later turn"),
     ))
     # Raw JSON is put into JSON as parsed values, whose keys stay sorted.
     linked = calls.select(

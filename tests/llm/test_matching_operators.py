@@ -204,7 +204,7 @@ def test_repeated_and_missing_call_ids(spark):
     found = [(r.step, r.faults, json.loads(r.message)) for r in formatted_messages(spark.createDataFrame(rows, schema), tools).collect()]
     calls = [(m["arguments"]["q"], step, faults, m.get("result")) for step, faults, m in found if m["role"] == "call"]
     assert sorted(calls, key=str) == sorted([
-        ("one", 0, [], "first"), ("two", 1, ["repeated id"], "second"), ("three", 2, [], None), ("four", 0, ["missing id"], None),
+        ("one", 0, [], "first"), ("two", 0, ["repeated id"], "second"), ("three", 1, [], None), ("four", 0, ["missing id"], None),
         ("five", 0, ["missing id"], None), ("twice", 0, [], None), ("twice", 0, ["repeated id"], "once"),
         ("no turn", 0, [], None), ("no conversation", 0, [], None),
     ], key=str)
@@ -212,3 +212,28 @@ def test_repeated_and_missing_call_ids(spark):
         ("early", ["no call"]), ("more", ["surplus result"])
     ]
     assert sum(m["role"] == "assistant" for _, _, m in found) == 6
+
+
+def test_order_of_random_calls_equals_plain_search(spark):
+    """Made-up turns of calls that wait for others of any turn, in circles too."""
+    random = np.random.default_rng(8)
+    made = {}
+    for i in range(60):
+        made[f"c{i}"] = (i // 8, {f"c{j}" for j in random.integers(0, 60, random.integers(0, 3))} - {f"c{i}"})
+    schema = ("conv_id long, turn long, role string, text string, call_id string, "
+              "calls array<struct<id:string,name:string,arguments:string,after:array<string>>>")
+    rows = [(1, turn, "assistant", None, None, [(i, "find", "{}", sorted(after)) for i, (t, after) in made.items() if t == turn])
+            for turn in range(8)]
+    tools = spark.createDataFrame([("find", [])], "name string, parameters array<struct<name:string,kind:string,required:boolean>>")
+
+    def step(i, waiting=()):
+        """None for a call in a circle of its turn, or behind one."""
+        if i in waiting:
+            return None
+        before = [step(j, (*waiting, i)) for j in made[i][1] if made[j][0] == made[i][0]]
+        return None if None in before else 1 + max(before, default=-1)
+
+    found = {r.call_id: (r.step, r.faults) for r in formatted_messages(spark.createDataFrame(rows, schema), tools).collect() if r.call_id}
+    for i, (turn, after) in made.items():
+        faults = ["circular"] * (step(i) is None) + ["later turn"] * any(made[j][0] > turn for j in after)
+        assert found[i] == (step(i), faults)
