@@ -59,7 +59,8 @@ def decode_events(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``event_type``, ``event_ts`` (timestamp), ``event_ts_seconds`` (bigint) and
     ``reason`` (null for a valid event, else the first failed rule). An
     ``event_id`` that is a number becomes its JSON text, in which a fraction keeps
-    its point: 7 gives "7", 7.0 gives "7.0" and 100.00 gives "100.0". Of a repeated key the last value counts, for which
+    its point: 7 gives "7", 7.0 gives "7.0" and 100.00 gives "100.0". Fractions are read
+    in double precision; one too large for it gives "Infinity". Of a repeated key the last value counts, for which
     the session's ``spark.sql.variant.allowDuplicateKeys`` is turned on.
     Values are never trimmed or case-folded.
     """
@@ -88,7 +89,7 @@ def decode_events(df: DataFrame, payload: str = "payload") -> DataFrame:
     eid_kind = F.schema_of_variant("__eid")
     is_number = eid_kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | eid_kind.startswith("DECIMAL")
     item = F.when(eid_kind == F.lit("STRING"), F.try_variant_get("__eid", "$", "string")).when(
-        is_number, F.from_json(p, "event_id string").getField("event_id")
+        is_number, F.replace(F.from_json(p, "event_id string").getField("event_id"), F.lit('"'))
     )
     ts_num = F.when(F.schema_of_variant("__ts").isin(*_INTEGER_KINDS), F.try_variant_get("__ts", "$", "bigint"))
     ts_seconds = F.when(ts_num.between(MIN_EVENT_SECOND, MAX_EVENT_SECOND), ts_num)

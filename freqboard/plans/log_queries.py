@@ -22,6 +22,7 @@ from freqboard.operators.sketch import (
     self_sketch_top_k,
     sketch_buckets,
 )
+from freqboard.plans.runs import next_batch_id
 from freqboard.plans.sql_fragments import (
     DECODED_LOG_CTE,
     board_sql,
@@ -62,33 +63,36 @@ def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _quarantine(spark: SparkSession, decoded: DataFrame) -> StateStore:
-    """Store the decoded log's rejects once in a fresh quarantine store."""
-    store = StateStore(spark, new_work_dir(spark, "quarantine"))
+def _quarantine(spark: SparkSession, decoded: DataFrame, store: StateStore | None) -> StateStore:
+    """Store the decoded log's rejects in ``store``, or a fresh one; files quarantined there before are left out."""
+    store = store or StateStore(spark, new_work_dir(spark, "quarantine"))
     rejects = decoded.where(F.col("reason").isNotNull()).select("file_name", "reason", "payload")
-    attempt = store.new_attempt()
-    store.write_rejects(rejects, SCAN_CONSUMER, 0, attempt)
-    store.commit(SCAN_CONSUMER, 0, attempt)
+    fresh = materialize(rejects.join(store.quarantined().select("file_name"), "file_name", "left_anti"))
+    if not fresh.isEmpty():
+        n, attempt = next_batch_id(store, SCAN_CONSUMER), store.new_attempt()
+        store.write_rejects(fresh, SCAN_CONSUMER, n, attempt)
+        store.commit(SCAN_CONSUMER, n, attempt)
     return store
 
 
-def event_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_validate(spark: SparkSession, tables_dir: str, quarantine: StateStore | None = None) -> DataFrame:
     """``file_name, item, message_id, event_type, event_ts`` of every valid event.
 
     The decoded log is written once, with payloads of invalid files only. Those go
-    to the quarantine table; the valid ones are returned from the same written result.
+    to the quarantine table, each once however often this runs on the store given as
+    ``quarantine``; the valid ones are returned from the same written result.
     """
     decoded = materialize(decoded_log(_files(spark, tables_dir)).select(
         "file_name", "item", "message_id", "event_type", "event_ts", "reason",
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
     ))
-    _quarantine(spark, decoded)
+    _quarantine(spark, decoded, quarantine)
     return decoded.where(F.col("reason").isNull()).select("file_name", "item", "message_id", "event_type", "event_ts")
 
 
-def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_rejects(spark: SparkSession, tables_dir: str, quarantine: StateStore | None = None) -> DataFrame:
     """``file_name, reason, payload`` of every scanned file that is not a valid event, as quarantined."""
-    store = _quarantine(spark, decoded_log(_files(spark, tables_dir)))
+    store = _quarantine(spark, decoded_log(_files(spark, tables_dir)), quarantine)
     return store.quarantined()
 
 

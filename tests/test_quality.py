@@ -57,3 +57,28 @@ def test_heavy_hitters_meet_their_bounds(spark, tables_root):
             assert item not in got
     for item, est in got.items():
         assert counts[item] <= est <= counts[item] + eps * n
+
+
+def test_rejects_are_quarantined_once_across_calls(spark, tables_root):
+    from freqboard.plans import log_queries
+    from freqboard.session import new_work_dir
+    from freqboard.sources.store import REJECTS, StateStore
+
+    store = StateStore(spark, new_work_dir(spark, "test-quarantine"))
+    log_queries.event_validate(spark, f"{tables_root}/sf0.001", store)
+    stored = store.read_all(REJECTS).count()
+    again = log_queries.event_rejects(spark, f"{tables_root}/sf0.001", store)
+    assert stored and store.read_all(REJECTS).count() == again.count() == stored
+
+
+def test_width_search_without_events_lists_every_width(spark):
+    from freqboard.operators.accuracy import width_search
+
+    found = width_search(spark.createDataFrame([], "item string"), widths=[64, 128]).collect()
+    assert sorted(map(tuple, found)) == [(64, 0, True), (128, 0, True)]
+
+
+def test_range_bounds_between_seconds():
+    from freqboard.operators.timeseries import parse_instant
+
+    assert [parse_instant(t) for t in ("1970-01-01T00:00:05", "1970-01-01T00:00:05.000001Z", "1969-12-31T23:59:59.5Z")] == [5, 6, 0]
