@@ -20,6 +20,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,10 +186,17 @@ def estimates_at_widths(items: DataFrame, widths: list[int], depth: int = DEFAUL
     return est.select("width", "item", F.col("weight").alias(weight_col), "estimate")
 
 
+def smallest(cells: list[Column]) -> Column:
+    return cells[0] if len(cells) == 1 else F.least(*cells)
+
+
 def lookup_cells(with_buckets: DataFrame, cells: DataFrame, width: int, depth: int,
-                 out: str = "estimate", keys: tuple[str, ...] = ()) -> DataFrame:
+                 out: str = "estimate", keys: tuple[str, ...] = (),
+                 combine: Callable[[list[Column]], Column] = smallest) -> DataFrame:
     """Add ``out``, the smallest of each row's cells; ``__b`` holds its bucket per sketch row.
 
+    ``combine`` makes another value of the cells, given in the order of the sketch rows.
+
     One broadcast hash join per sketch row looks the cell up where the row
     already is, so the input is neither exploded nor shuffled again; a cell
     missing from the sketch reads as 0. ``keys`` name extra columns that
@@ -210,8 +219,7 @@ def lookup_cells(with_buckets: DataFrame, cells: DataFrame, width: int, depth: i
             cond = cond & (F.col(k) == F.col(f"__{k}{r}"))
         df = df.join(side, cond, "left").drop(f"__k{r}", *[f"__{k}{r}" for k in keys])
     found = [F.coalesce(F.col(f"__c{r}"), F.lit(0)) for r in range(depth)]
-    est = (found[0] if depth == 1 else F.least(*found)).cast("bigint")
-    return df.withColumn(out, est).drop(*[f"__c{r}" for r in range(depth)])
+    return df.withColumn(out, combine(found).cast("bigint")).drop(*[f"__c{r}" for r in range(depth)])
 
 
 def self_estimates(totals: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,

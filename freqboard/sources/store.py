@@ -8,8 +8,9 @@ Layout: every table is split by consumer, batch id and attempt::
 Tables: ``partial_counts`` (item, cnt, written_at), ``sketch`` (row_idx,
 bucket, cnt, width, depth), ``candidates`` (item), ``rejects`` (file_name,
 reason, payload), ``ledger`` (file_name), ``staged`` (a run's frozen input),
-``contents`` (source, id: what a compaction stands for) and ``archived``
-(file_name, payload, landed_at, by landed_day).
+``contents`` (source, id: what a compaction stands for), ``archived`` (file_name, payload,
+landed_at, by landed_day), ``range_cells`` (block, row_idx, bucket, cnt, width,
+depth) and ``range_items`` (block, item, cnt), both by level.
 
 Nothing is ever overwritten or deleted. Each write goes to a fresh attempt
 folder, and a run appends its commit row last. Readers keep, for every
@@ -43,6 +44,8 @@ LEDGER = "ledger"
 STAGED = "staged"
 CONTENTS = "contents"
 ARCHIVED = "archived"
+RANGE_CELLS = "range_cells"
+RANGE_ITEMS = "range_items"
 COMMITS = "commits"
 
 #: The consumer name under which compactions are stored; their batch ids are versions.
@@ -78,6 +81,15 @@ SCHEMAS = {
         StructField("file_name", StringType()), StructField("payload", StringType()),
         StructField("landed_at", TimestampType()), *_KEYS, StructField("landed_day", DateType()),
     ]),
+    RANGE_CELLS: StructType([
+        StructField("block", LongType()), StructField("row_idx", IntegerType()), StructField("bucket", IntegerType()),
+        StructField("cnt", LongType()), StructField("width", IntegerType()), StructField("depth", IntegerType()), *_KEYS,
+        StructField("level", IntegerType()),
+    ]),
+    RANGE_ITEMS: StructType([
+        StructField("block", LongType()), StructField("item", StringType()), StructField("cnt", LongType()), *_KEYS,
+        StructField("level", IntegerType()),
+    ]),
     COMMITS: StructType([*_KEYS, StructField("committed_at", TimestampType())]),
 }
 
