@@ -14,6 +14,7 @@ in which token files are stored.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import struct
@@ -32,6 +33,8 @@ from freqboard.sources.tables import read_table
 
 #: Fragments that a worker remembers; the memory starts anew when it is full.
 REMEMBERED = 600_000
+#: Longer pieces are merged with a heap, in time that grows little faster than their length.
+LONG_PIECE = 128
 
 #: Byte-level word pattern: contractions, letters, digits, other signs, white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -78,6 +81,8 @@ class BytePairVocabulary:
 
     def merged(self, piece: bytes) -> list[int]:
         """Ids of a piece: the neighbours of lowest rank are merged, leftmost first, until none is listed."""
+        if len(piece) > LONG_PIECE:
+            return self.merged_long(piece)
         merge, last = self.merges.get, 1 << 62
         parts = [self.byte_ids[b] for b in piece]
         # rank and merged id of each part with its right neighbour
@@ -92,6 +97,30 @@ class BytePairVocabulary:
                 ranked[i] = merge(parts[i] << 32 | parts[i + 1], last)
         return parts
 
+    def merged_long(self, piece: bytes) -> list[int]:
+        """The same ids, with the listed pairs in a heap and the parts linked to their neighbours."""
+        parts = [self.byte_ids[b] for b in piece]
+        end = len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+
+        def ranked(i: int) -> int | None:
+            return self.merges.get(parts[i] << 32 | parts[after[i]]) if i >= 0 and after[i] < end else None
+
+        heap = [(rank, i) for i in range(end) if (rank := ranked(i)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, i = heapq.heappop(heap)
+            if parts[i] < 0 or ranked(i) != rank:
+                continue  # one of the two has been merged since
+            taken = after[i]
+            parts[i], parts[taken], after[i] = rank & 0xFFFFFFFF, -1, after[taken]
+            if after[i] < end:
+                before[after[i]] = i
+            for j in (before[i], i):
+                if (rank := ranked(j)) is not None:
+                    heapq.heappush(heap, (rank, j))
+        return [part for part in parts if part >= 0]
+
     def encode_word(self, word: str) -> bytes:
         """Packed ids of one match of the word pattern, merged between its certain cuts."""
         data, joined = word.encode(), self.joined

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -49,28 +49,55 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def ordered_code(df: DataFrame, name: str) -> Column:
-    """A column as a number in the same order; strings count by their first six bytes, nulls come first."""
-    if isinstance(df.schema[name].dataType, StringType):
-        first = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-        code = F.conv(first, 16, 10).cast("double")
-    else:
-        code = F.col(name).cast("double")
-    return F.coalesce(F.nanvl(code, F.lit(None)), F.lit(-1.0e300))
+def string_edges(df: DataFrame, name: str, cells: int) -> list[tuple[str, int]]:
+    """``(value, cell)``: the at most ``cells`` strings at which a cell begins, so that cells hold about equal rows.
+
+    Rows are counted by value and values dealt out by range, so that whole strings
+    are compared, however long their common beginning, and only the edges collected.
+    """
+    counts = stored(df.select(F.col(name).alias("value")).where("value is not null").groupBy("value").count(), "values")
+    dealt = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "ranges")
+    before, total = [], 0
+    for row in dealt.groupBy("part").agg(F.sum("count").alias("rows")).orderBy("part").collect():
+        before.append((row.part, total))
+        total += row.rows
+    if not total:
+        return []
+    starts = F.broadcast(df.sparkSession.createDataFrame(before, "part int, before bigint"))
+    passed = F.col("before") + F.sum("count").over(Window.partitionBy("part").orderBy("value")) - F.col("count")
+    placed = dealt.join(starts, "part").select("value", passed.alias("passed"))
+    edges = placed.groupBy(F.expr(f"passed * {cells} div {total}").alias("cell")).agg(F.min("value").alias("value"))
+    return [(row.value, row.cell) for row in edges.orderBy("cell").collect()]
+
+
+def number_edges(df: DataFrame, name: str, cells: int) -> list[tuple[float, int]]:
+    """``(value, cell)``: the numbers at which a cell begins."""
+    numbers = df.select(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias("value"))
+    found = numbers.approxQuantile("value", [i / cells for i in range(1, cells)], 0.001)
+    edges: dict[float, int] = {}
+    for cell, value in enumerate(found, 1):
+        edges.setdefault(value, cell)
+    return list(edges.items())
+
+
+def dimension_cell(df: DataFrame, name: str, bits: int = BITS) -> Column:
+    """The cell of a column's value, from 1 in the order of its values; 0 for null and NaN."""
+    text, cells = isinstance(df.schema[name].dataType, StringType), 2**bits - 1
+    edges = (string_edges if text else number_edges)(df, name, cells)
+    value = F.col(name) if text else F.nanvl(F.col(name).cast("double"), F.lit(None))
+    if not edges:
+        return F.when(value.isNull(), 0).otherwise(1)
+    reached = F.size(F.filter(F.array(*[F.lit(edge) for edge, _ in edges]), lambda edge: edge <= value))
+    return F.when(value.isNull(), 0).otherwise(F.array(*[F.lit(cell + 1) for cell in (0, *(cell for _, cell in edges))])[reached])
 
 
 def curve_positions(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """The place of each row's cell along the curve, from quantiles over all rows."""
-    codes = df.select(*[ordered_code(df, name).alias(f"code_{i}") for i, name in enumerate(dimensions)])
-    cuts = codes.approxQuantile(codes.columns, [i / 2**bits for i in range(1, 2**bits)], 0.001)
-    edges = [np.unique(np.array(cut, np.float64)) for cut in cuts]
-
     @pandas_udf("bigint")
-    def place(columns: pd.DataFrame) -> pd.Series:
-        cells = [np.searchsorted(edge, columns.iloc[:, i], side="right") for i, edge in enumerate(edges)]
-        return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
+    def place(cells: pd.DataFrame) -> pd.Series:
+        return pd.Series(hilbert_index(cells.to_numpy(), bits))
 
-    return place(F.struct(*[ordered_code(df, name).alias(f"code_{i}") for i, name in enumerate(dimensions)]))
+    return place(F.struct(*[dimension_cell(df, name, bits).alias(f"cell_{i}") for i, name in enumerate(dimensions)]))
 
 
 def curve_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards: int = SHARDS) -> DataFrame:
@@ -78,11 +105,13 @@ def curve_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards:
 
     Shards hold equal numbers of rows, or one more. ``ties`` order the rows of one
     cell and spread a cell that holds a large part of them over tasks and
-    shards. Nulls form a cell of their own at the low end. ``df`` must not have
-    columns of the new names, or of the name ``curve``.
+    shards. Nulls form a cell of their own at the low end. Other columns are kept;
+    one that is named ``shard`` or ``slot`` is an error.
     """
-    placed = stored(df.withColumn("curve", curve_positions(df, dimensions)), "curve")
-    keys = ["curve", *ties]
+    if taken := {"shard", "slot"} & set(df.columns):
+        raise ValueError(f"column {min(taken)} exists")
+    placed = stored(df.withColumn("__curve", curve_positions(df, dimensions)), "curve")
+    keys = ["__curve", *ties]
     ordered = stored(
         placed.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("slot", F.monotonically_increasing_id()),
         "ordered",
@@ -92,13 +121,13 @@ def curve_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards:
     for row in ordered.groupBy(task.alias("task")).count().orderBy("task").collect():
         offsets.append((row.task, total))
         total += row["count"]
-    starts = df.sparkSession.createDataFrame(offsets, "task bigint, before bigint")
-    position = F.col("before") + F.col("slot").bitwiseAND((1 << 33) - 1)
+    starts = df.sparkSession.createDataFrame(offsets, "__task bigint, __before bigint")
+    position = F.col("__before") + F.col("slot").bitwiseAND((1 << 33) - 1)
     return (
-        ordered.withColumn("task", task).join(F.broadcast(starts), "task").withColumn("slot", position)
+        ordered.withColumn("__task", task).join(F.broadcast(starts), "__task").withColumn("slot", position)
         .withColumn("shard", F.expr(f"cast(slot * {shards} div {max(total, 1)} as int)"))
         .withColumn("slot", F.expr(f"slot - (shard * {total}L + {shards - 1}) div {shards}"))
-        .drop("task", "before", "curve")
+        .drop("__task", "__before", "__curve")
     )
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ PATH_FEATURES, WORD_FEATURES, HIDDEN = 96, 32, 16
 #: Pages used for fitting, at most.
 TRAINING_PAGES = 300
 STEPS, PAGES_PER_STEP = 250, 24
+#: Blocks that are labelled together, at most, unless one page has more.
+BLOCKS_TOGETHER = 1 << 15
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br button caption dd details dialog div dl dt fieldset figcaption figure "
@@ -50,16 +53,17 @@ OTHER_CLASSES = (
     "site-header", "toolbar", "login", "search",
 )
 
+#: Quotes count only after an equals sign. A tag that is still open when the page ends reaches to its end.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE,
+    r"|<(/?)([a-z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 @dataclass
 class Block:
-    """A leaf's text, with its white space made single, and the names above it, outermost first."""
+    """A leaf's text, with its white space made single, and the names above it, each once, innermost last."""
 
     text: str
     path: tuple[str, ...]
@@ -69,14 +73,15 @@ class Block:
 def blocks_of(page: str) -> list[Block]:
     """Leaf blocks in page order, without scripts, styles and comments of the markup."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...]]] = []  # open elements with their paths
+    opened: Counter[str] = Counter()
     held: list[str] = []
     links = [0, 0]  # open links, characters within links
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            found.append(Block(text, tuple(n for _, names in stack for n in names), min(1.0, links[1] / len(text))))
+            found.append(Block(text, stack[-1][1] if stack else (), min(1.0, links[1] / len(text))))
         held.clear()
         links[1] = 0
 
@@ -99,15 +104,20 @@ def blocks_of(page: str) -> list[Block]:
             continue
         flush()
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
+                    break
             continue
         if stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(name, ())):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         if name not in EMPTY_TAGS:
             values = " ".join("".join(groups) for groups in _NAMES.findall(token[4])).lower().split()
-            stack.append((name, (name, *("." + value for value in values))))
+            names = dict.fromkeys((name, *("." + value for value in values)))
+            above = stack[-1][1] if stack else ()
+            stack.append((name, (*(other for other in above if other not in names), *names)))
+            opened[name] += 1
     add(page[at:])
     flush()
     return found
@@ -207,8 +217,10 @@ def content_blocks(model: list[np.ndarray], pages: list[list[Block]]) -> list[np
     """For each page, which of its blocks are content. Pages of like length are read together."""
     found = [np.zeros(0, bool)] * len(pages)
     order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
-    for low in range(0, len(order), 64):
-        part = order[low : low + 64]
+    while order:
+        # All are padded to the longest, so long pages are read in smaller groups.
+        part = order[-max(1, min(64, BLOCKS_TOGETHER // len(pages[order[-1]]))) :]
+        del order[-len(part) :]
         inputs, lengths = _padded([block_vectors(pages[i]) for i in part])
         logits, _ = _logits(model, inputs, lengths)
         for column, i in enumerate(part):

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from freqboard.llm.components import connected_components
-from freqboard.llm.curve_shards import curve_shards, hilbert_index
+from freqboard.llm.curve_shards import curve_shards, dimension_cell, hilbert_index
 from freqboard.llm.decontamination import benchmark_leaks
 from freqboard.llm.near_duplicates import cells_between_groups, near_duplicates
 from freqboard.llm.neighbours import cosines, nearest_neighbours
@@ -237,3 +237,19 @@ def test_order_of_random_calls_equals_plain_search(spark):
     for i, (turn, after) in made.items():
         faults = ["circular"] * (step(i) is None) + ["later turn"] * any(made[j][0] > turn for j in after)
         assert found[i] == (step(i), faults)
+
+
+def test_strings_with_a_long_common_beginning_get_cells_in_order(spark):
+    names = [f"https://example.org/archive/{i:03d}" for i in range(40)]
+    rows = [(name, float(i % 7), i, i) for i, name in enumerate(names) for _ in range(1 + 200 * (i == 20))]
+    df = spark.createDataFrame([*rows, (None, float("nan"), 0, 0), ("", None, 0, 0)], "url string, n double, task int, before int")
+    cells = {r.url: r.cell for r in df.select("url", dimension_cell(df, "url", 6).alias("cell")).distinct().collect()}
+    assert cells[None] == 0 and 1 <= cells[""] <= cells[names[0]] and max(cells.values()) < 64
+    assert cells[names[19]] <= cells[names[20]] < cells[names[21]]
+    assert [cells[name] for name in names] == sorted(cells[name] for name in names)
+    even = df.where("url <> ''").dropDuplicates(["url"])
+    assert even.select(dimension_cell(even, "url", 6)).distinct().count() == 40
+    shards = curve_shards(df, ["url", "n"], ["task"], 4)
+    assert {"task", "before"} <= set(shards.columns)
+    counts = [row["count"] for row in shards.groupBy("shard").count().collect()]
+    assert sum(counts) == df.count() and max(counts) - min(counts) <= 1

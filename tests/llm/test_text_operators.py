@@ -108,3 +108,34 @@ def test_page_text(spark):
     assert all(found[i] == f"Head {i} One & two words go on. Last {i}." for i in range(60))
     assert found[90] == found[91] == "" and len(found) == len(rows)
     assert main_texts(table.limit(0), fit_labeller([])).count() == 0
+
+
+def test_long_words_are_merged_like_the_tokenizer_does():
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    vocabulary = BytePairVocabulary(read_definition())
+    random = np.random.default_rng(4)
+    for text in ["".join(random.choice(list("etaoinshr"), 100_000)), "ab" * 5000, "e" * 129]:
+        assert np.frombuffer(vocabulary.encode(text.encode()), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+
+
+def test_likelihood_sums_over_all_segmentations_of_long_words():
+    pieces = sorted({bytes([b]) for b in range(256)} | {b"abcdefghijkl", b"abc", b"def", b"lab", b"kl"})
+    model = fit_languages({"aa": ["abcdefghijkl abc def " * 3], "bb": ["lab kl def abcdefghijkllab"]}, pieces)
+    shares = {piece: model.probability[i] / 8.0 ** len(piece) for i, piece in enumerate(pieces)}
+    for word in (b"abcdefghijkl", b"abcdefghijkl" * 5, b"x" + b"abcdefghijkllab" * 9):
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[low] * shares[word[low:end]] for low in range(max(0, end - 12), end) if word[low:end] in shares))
+        assert np.allclose(model.log_likelihoods([word])[0], np.log(sums[-1]))
+        assert np.allclose(model.log_likelihoods([b"kl " + word, b"kl"]).sum(axis=0), np.log(sums[-1]) + 2 * np.log(shares[b"kl"] + shares[b"k"] * shares[b"l"]))
+
+
+def test_blocks_of_broken_markup():
+    page = "<article><p title=it's>One text.</p><p class='a>b'>Two it's text.</p></article>"
+    assert [b.text for b in blocks_of(page)] == ["One text.", "Two it's text."]
+    assert [b.text for b in blocks_of("<p>a</ul>b</p><p x='1")] == ["a", "b"]
+    many = 100_000
+    for part, blocks in (("<div>open ", many), ("<div class=\"a>open ", None), ("<p ", 0), ("</ul>x ", many), ("<b title='>y ", None)):
+        found = blocks_of(part * many)
+        assert blocks is None or len(found) == blocks
+    assert blocks_of("<div class=a><ul><div>open")[0].path == (".a", "ul", "div")
