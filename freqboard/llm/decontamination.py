@@ -4,19 +4,26 @@ A passage is a window of an item's size, laid anywhere over a document and cut a
 its ends. It is similar to the item if their runs of five words, each weighing as
 often as it occurs, have a shared weight of 0.75 or more of the joint weight.
 
-1. An equality join finds every place where a document has a run of an item.
-   These places alone tell the shared weight of any window.
-2. Of all windows, one that begins with a shared run is the most similar, or one
-   that ends with it if it hangs over the document's beginning: moving a window
-   on to the next shared run loses nothing. Only those windows are compared, and
-   only where enough shared runs lie close together. No similar passage is missed.
+1. An equality join finds every place where a document has a run of an item. Of
+   all windows, one that begins with a shared run is the most similar, or one that
+   ends with it if it hangs over the document's beginning, so only those are taken,
+   and only of documents that share enough runs with the item.
+2. Windows and items get a 64-bit SimHash of their words. Fingerprints within
+   ``RADIUS`` bits agree in at least one of eight blocks up to ``RADIUS // 8``
+   bits. Items are posted under every such value of each block, and an equality
+   join finds all windows within the radius.
+3. The pairs left are verified on all their runs.
+
+The radius is wide enough for passages with changed or missing words at one end,
+whose fingerprints differ the most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freqboard.llm.tables import stored
@@ -24,6 +31,8 @@ from freqboard.sources.tables import read_table
 
 RUN_WORDS = 5
 SIMILARITY = 0.75
+RADIUS = 23
+BLOCKS, BLOCK_BITS = 8, 8
 #: Runs of the benchmark are broadcast up to this number (about 40 MB), joined by shuffles beyond it.
 BROADCAST_RUNS = 1_000_000
 
@@ -41,7 +50,7 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def runs(words: Column, size: int) -> Column:
+def runs(words: Column, size: int | Column) -> Column:
     """Hashes of all runs of ``size`` words, in order; none if there are fewer words."""
     return bound(words, lambda held: F.transform(
         F.filter(F.sequence(F.lit(1), F.greatest(F.size(held) - size + 1, F.lit(1))), lambda i: i + size <= F.size(held) + 1),
@@ -49,108 +58,127 @@ def runs(words: Column, size: int) -> Column:
     ))
 
 
-def benchmark_runs(benchmark: DataFrame) -> DataFrame:
-    """``item_id, wording, n_runs, run_words, run, offset, times``: each different run of every item with a word.
+def simhash(words: Column) -> Column:
+    """64 bits, each set if it is set in more than half of the words' hashes."""
+    def bits(held: Column) -> Column:
+        def more(taken: Column, place: Column) -> Column:
+            ones = F.aggregate(held, F.lit(0), lambda n, word: n + F.getbit(word, place).cast("int"))
+            mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+            return taken.bitwiseOR(F.when(ones * 2 > F.size(held), mask).otherwise(F.lit(0).cast("bigint")))
 
-    ``offset`` is the run's first place in the item, ``times`` how often it
-    occurs there. ``wording`` tells items of the same id apart. Items of fewer
-    than five words have one run, the whole item.
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), more)
+
+    return bound(words, bits)
+
+
+def block_values(fingerprint: Column) -> Column:
+    """``block, value`` for each block of a fingerprint."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda block: F.struct(
+        block.alias("block"),
+        F.call_function("shiftrightunsigned", fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).alias("value"),
+    ))
+
+
+def flips() -> Column:
+    """Every mask of a block with at most ``RADIUS // BLOCKS`` bits."""
+    sizes = range(RADIUS // BLOCKS + 1)
+    masks = [sum(1 << bit for bit in bits) for n in sizes for bits in combinations(range(BLOCK_BITS), n)]
+    return F.array(*[F.lit(mask).cast("bigint") for mask in masks])
+
+
+def weighted_similarity(a: Column, b: Column) -> Column:
+    """Shared over joint weight of two lists, where a value weighs as often as it occurs."""
+    def times(values: Column, value: Column) -> Column:
+        return F.size(F.filter(values, lambda other: other == value))
+
+    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, value: n + F.least(times(a, value), times(b, value)))
+    return bound(shared, lambda weight: weight / (F.size(a) + F.size(b) - weight))
+
+
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id, wording, run_words, runs, fingerprint`` of every different item with a word.
+
+    ``wording`` tells items of the same id apart. Items of fewer than five words
+    have one run, the whole item.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0)
-    whole = F.array(F.xxhash64("words"))
-    items = items.select(
-        "item_id", F.xxhash64("words").alias("wording"), F.least(F.size("words"), F.lit(RUN_WORDS)).alias("run_words"),
-        F.when(F.size("words") < RUN_WORDS, whole).otherwise(runs(F.col("words"), RUN_WORDS)).alias("runs"),
-    ).distinct()
-    placed = items.select("item_id", "wording", F.size("runs").alias("n_runs"), "run_words", F.posexplode("runs").alias("offset", "run"))
-    return placed.groupBy("item_id", "wording", "n_runs", "run_words", "run").agg(
-        F.min("offset").alias("offset"), F.count("*").cast("int").alias("times")
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+    items = items.withColumn("run_words", F.least(F.size("words"), F.lit(RUN_WORDS)))
+    return items.select(
+        "item_id", F.xxhash64("words").alias("wording"), "run_words", runs(F.col("words"), F.col("run_words")).alias("runs"),
+        simhash(F.col("words")).alias("fingerprint"),
     )
 
 
 def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``items`` at every ``place`` of a document that has their run, with ``doc_id``, ``copy`` and ``doc_runs``.
+    """``doc_id, copy, item_id, wording, n_runs, run_words, place, offset``: each place of a document that has an item's run.
 
-    ``copy`` tells documents of the same id apart; ``doc_runs`` is the number of
-    the document's runs.
+    ``copy`` tells documents of the same id apart; ``offset`` is the run's first place in the item.
     """
-    def places(held: Column) -> Column:
-        return F.transform(held, lambda run, place: F.struct(
-            run.alias("run"), place.alias("place"), F.size(held).alias("doc_runs")
-        ))
-
-    sizes = [row.run_words for row in items.select("run_words").distinct().collect()]
+    placed = items.select("item_id", "wording", F.size("runs").alias("n_runs"), "run_words", F.posexplode("runs").alias("offset", "run"))
+    firsts = placed.groupBy("item_id", "wording", "n_runs", "run_words", "run").agg(F.min("offset").alias("offset"))
     found = None
-    for size in sizes or [RUN_WORDS]:
-        keys = items.where(F.col("run_words") == size)
+    for size in [row.run_words for row in items.select("run_words").distinct().collect()] or [RUN_WORDS]:
+        keys = firsts.where(F.col("run_words") == size)
         if keys.count() <= BROADCAST_RUNS:
             keys = F.broadcast(keys)
         # An outer generator: for an inner one Spark would compute the runs twice, to leave out empty arrays first.
         at = docs.select(
-            "doc_id", F.xxhash64("text").alias("copy"), F.inline_outer(bound(runs(word_hashes(F.col("text")), size), places))
+            "doc_id", F.xxhash64("text").alias("copy"), F.posexplode_outer(runs(word_hashes(F.col("text")), size)).alias("place", "run")
         )
-        hits = at.join(keys, "run")
+        hits = at.join(keys, "run").drop("run")
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
-def best_window(hits: Column, n_runs: Column, doc_runs: Column) -> Column:
-    """``similarity, before``: the most similar window, of equal ones the first; it begins at word ``-before``.
+def item_windows(hits: DataFrame) -> DataFrame:
+    """The different windows that can be the most similar to an item, by their ``start``, which may lie before the text.
 
-    ``hits`` are the shared runs of a document and an item by ``place``. Null if
-    no window can be similar enough.
+    ``shared_runs`` without places; pairs that share too few runs are left out.
     """
-    needed = F.ceil(n_runs * SIMILARITY).cast("int")
-
-    def compared(held: Column, i: Column, start: Column) -> Column:
-        near = F.filter(
-            F.slice(held, F.greatest(i - n_runs, F.lit(0)) + 1, n_runs * 2),
-            lambda hit: (hit["place"] >= start) & (hit["place"] < start + n_runs),
-        )
-
-        def weight(inside: Column) -> Column:
-            different = F.array_distinct(F.transform(inside, lambda hit: F.struct(hit["run"], hit["times"])))
-            repeated = F.aggregate(different, F.lit(0), lambda n, one: n + F.least(
-                one["times"], F.size(F.filter(inside, lambda hit: hit["run"] == one["run"]))
-            ))
-            return F.when(F.size(different) == F.size(inside), F.size(inside)).otherwise(repeated)
-
-        window_runs = F.least(start + n_runs, doc_runs) - F.greatest(start, F.lit(0))
-        return bound(bound(near, weight), lambda shared: F.struct(
-            (shared / (n_runs + window_runs - shared)).alias("similarity"), (-F.greatest(start, F.lit(0))).alias("before")
-        ))
-
-    def windows(held: Column) -> Column:
-        def at(i: Column) -> Column:
-            place = held[i]["place"]
-            # The item's own place over the run shows where a passage with changed first words begins.
-            begins = F.when(
-                F.get(held, i + needed - 1)["place"] < place + n_runs, F.array(place, place - held[i]["offset"])
-            ).otherwise(F.array().cast("array<int>"))
-            ends = F.when((i + 1 >= needed) & (place < n_runs - 1), F.array(place - n_runs + 1)).otherwise(
-                F.array().cast("array<int>")
-            )
-            return F.transform(F.array_distinct(F.concat(begins, ends)), lambda start: compared(held, i, start))
-
-        return F.array_max(F.flatten(F.transform(F.sequence(F.lit(0), F.size(held) - 1), at)))
-
-    return bound(F.array_sort(hits), windows)
+    pair = ["doc_id", "copy", "item_id", "wording", "n_runs", "run_words"]
+    enough = stored(hits.distinct(), "shared").withColumn("shared", F.count("*").over(Window.partitionBy(*pair))).where(
+        F.col("shared") >= F.col("n_runs") * SIMILARITY
+    )
+    place, before = F.col("place"), F.col("place") - F.col("n_runs") + 1
+    # The item's own place over the run shows where a passage with changed first words begins.
+    starts = F.array(place, place - F.col("offset"), F.when(before < 0, before).otherwise(place))
+    return enough.select(*pair, F.explode(F.array_distinct(starts)).alias("start")).distinct()
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, similarity``: the most similar passage of each item in each document.
 
-    ``first_word`` counts from 0. Null and empty texts and null ids are never
-    found; without benchmark items the result is empty. Other columns are ignored.
+    ``first_word`` counts from 0; of equally similar passages the first is
+    returned. Null and empty texts and null ids are never found; without benchmark
+    items the result is empty. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    hits = shared_runs(docs, stored(benchmark_runs(benchmark), "benchmark"))
-    pairs = hits.groupBy("doc_id", "copy", "doc_runs", "item_id", "wording", "n_runs").agg(
-        F.collect_set(F.struct("place", "run", "offset", "times")).alias("hits")
-    ).where(F.size("hits") >= F.col("n_runs") * SIMILARITY)
-    best = best_window(F.col("hits"), F.col("n_runs"), F.col("doc_runs"))
+    items = stored(benchmark_items(benchmark), "benchmark")
+    windows = stored(item_windows(shared_runs(docs, items)), "windows")
+    texts = docs.withColumn("copy", F.xxhash64("text")).join(
+        stored(windows.select("doc_id", "copy").distinct(), "matched"), ["doc_id", "copy"], "left_semi"
+    ).distinct()
+    words = stored(texts.select("doc_id", "copy", word_hashes(F.col("text")).alias("words")), "words")
+    length = F.col("n_runs") + F.col("run_words") - 1 + F.least("start", F.lit(0))
+    cut = words.join(windows, ["doc_id", "copy"]).select(
+        "doc_id", "item_id", "wording", "run_words", F.greatest("start", F.lit(0)).alias("first_word"),
+        F.slice("words", F.greatest("start", F.lit(0)) + 1, length).alias("words"),
+    )
+    # Stored, so that a window's fingerprint is computed once and not for each of its blocks.
+    prints = stored(cut.withColumn("window_fingerprint", simhash(F.col("words"))), "fingerprints")
+    posted = items.select("*", F.explode(block_values(F.col("fingerprint"))).alias("at")).select(
+        "item_id", "wording", "runs", "fingerprint", "at.block", F.explode(flips()).alias("flip"), "at.value"
+    ).withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
+    near = prints.select("*", F.inline(block_values(F.col("window_fingerprint")))).join(
+        posted, ["item_id", "wording", "block", "value"]
+    ).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("window_fingerprint"))) <= RADIUS)
+    pairs = near.drop("block", "value", "fingerprint", "window_fingerprint").distinct()
+    scored = pairs.withColumn("similarity", bound(
+        runs(F.col("words"), F.col("run_words")), lambda held: weighted_similarity(F.col("runs"), held)
+    ))
+    best = F.struct("similarity", (-F.col("first_word")).alias("before"))
     return (
-        pairs.groupBy("doc_id", "item_id").agg(F.max(best).alias("best")).where(F.col("best.similarity") >= SIMILARITY)
+        scored.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.similarity")
     )
 
