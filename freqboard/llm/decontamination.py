@@ -91,7 +91,9 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     def times(values: Column, value: Column) -> Column:
         return F.size(F.filter(values, lambda other: other == value))
 
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, value: n + F.least(times(a, value), times(b, value)))
+    repeated = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, value: n + F.least(times(a, value), times(b, value)))
+    # Without repeated values on one side, each shared value weighs 1.
+    shared = F.when(F.size(F.array_distinct(a)) == F.size(a), F.size(F.array_intersect(a, b))).otherwise(repeated)
     return bound(shared, lambda weight: weight / (F.size(a) + F.size(b) - weight))
 
 
@@ -136,13 +138,19 @@ def item_windows(hits: DataFrame) -> DataFrame:
     ``shared_runs`` without places; pairs that share too few runs are left out.
     """
     pair = ["doc_id", "copy", "item_id", "wording", "n_runs", "run_words"]
-    enough = stored(hits.distinct(), "shared").withColumn("shared", F.count("*").over(Window.partitionBy(*pair))).where(
-        F.col("shared") >= F.col("n_runs") * SIMILARITY
-    )
+    needed = F.col("n_runs") * SIMILARITY
+    placed = stored(hits.distinct(), "shared").select(
+        "*", F.count("*").over(Window.partitionBy(*pair)).alias("shared"),
+        F.row_number().over(Window.partitionBy(*pair).orderBy("place")).alias("nth"),
+    ).where(F.col("shared") >= needed)
     place, before = F.col("place"), F.col("place") - F.col("n_runs") + 1
     # The item's own place over the run shows where a passage with changed first words begins.
-    starts = F.array(place, place - F.col("offset"), F.when(before < 0, before).otherwise(place))
-    return enough.select(*pair, F.explode(F.array_distinct(starts)).alias("start")).distinct()
+    # Too few shared runs from here on, or up to here, rule a window out.
+    begins = F.when(F.col("shared") - F.col("nth") + 1 >= needed, F.array(place, place - F.col("offset")))
+    ends = F.when((before < 0) & (F.col("nth") >= needed), F.array(before))
+    none = F.array().cast("array<int>")
+    starts = F.concat(F.coalesce(begins, none), F.coalesce(ends, none))
+    return placed.select(*pair, F.explode(starts).alias("start")).distinct()
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
