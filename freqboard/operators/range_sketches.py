@@ -11,13 +11,22 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freqboard.functions.ranking import DEFAULT_K
+from freqboard.functions.ranking import DEFAULT_K, top_k
 from freqboard.operators.heavy_items import DEFAULT_COUNTERS, heavy_items
-from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, item_buckets, merge_sketches, sketch_top_k
+from freqboard.operators.sketch import (
+    DEFAULT_DEPTH,
+    DEFAULT_WIDTH,
+    item_buckets,
+    lookup_cells,
+    merge_sketches,
+    sketch_top_k,
+    with_bucket_array,
+)
 from freqboard.operators.timeseries import parse_instant
+from freqboard.session import materialize
 
 #: Block sizes are 2 ** 0 to 2 ** TOP_LEVEL hours; the largest are about 85 days.
 TOP_LEVEL = 11
@@ -57,8 +66,13 @@ def block_cells(counts: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFA
     return _at_all_levels(hours).groupBy("level", "block", "row_idx", "bucket").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
-def block_items(counts: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """``level, block, item, cnt``: the frequent items of every block, merged from those of its hours."""
+def block_items(counts: DataFrame, counters: int | None = DEFAULT_COUNTERS) -> DataFrame:
+    """``level, block, item, cnt``: the frequent items of every block, merged from those of its hours.
+
+    Without ``counters``, every item of a block is kept.
+    """
+    if counters is None:
+        return _at_all_levels(counts).groupBy("level", "block", "item").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     return heavy_items(_at_all_levels(heavy_items(counts, counters, ("hour",))), counters, ("level", "block"))
 
 
@@ -67,6 +81,14 @@ def _within(blocks: list[tuple[int, int]]) -> Column:
     return reduce(lambda a, b: a | b, chosen, F.lit(False))
 
 
+def _blocks_of(start: str | datetime, end: str | datetime) -> Column:
+    """Whether a row's block is one of those that make up the whole hours from ``start`` up to ``end``."""
+    first, last = parse_instant(start), parse_instant(end)
+    if first % 3600 or last % 3600:
+        raise ValueError("a range of stored sketches begins and ends at full hours")
+    return _within(covering_blocks(first // 3600, last // 3600))
+
+
 def range_board(cells: DataFrame, items: DataFrame, start: str | datetime, end: str | datetime, k: int = DEFAULT_K,
                 width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """``rank, item, cnt``: the sketch board of the whole hours from ``start`` up to ``end``.
@@ -76,8 +98,23 @@ def range_board(cells: DataFrame, items: DataFrame, start: str | datetime, end:
     at least one of its blocks too, so it is among the candidates. Bounds within an
     hour are an error; an empty range has an empty board.
     """
-    first, last = parse_instant(start), parse_instant(end)
-    if first % 3600 or last % 3600:
-        raise ValueError("a range of stored sketches begins and ends at full hours")
-    inside = _within(covering_blocks(first // 3600, last // 3600))
+    inside = _blocks_of(start, end)
     return sketch_top_k(items.where(inside).select("item"), merge_sketches(cells.where(inside)), k, width, depth)
+
+
+def range_movers(cells: DataFrame, items: DataFrame, before: tuple[str | datetime, str | datetime],
+                 after: tuple[str | datetime, str | datetime], k: int = DEFAULT_K, width: int = DEFAULT_WIDTH,
+                 depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """``rank, item, before_cnt, after_cnt, change``: the items whose estimates rose most between two ranges.
+
+    Both ranges are whole hours and may overlap. Every stored item of either range is
+    a candidate: all of them where blocks keep every item, else the frequent ones.
+    """
+    earlier, later = _blocks_of(*before), _blocks_of(*after)
+    found = materialize(with_bucket_array(items.where(earlier | later).select("item").distinct(), width, depth))
+    for inside, name in ((earlier, "before_cnt"), (later, "after_cnt")):
+        found = lookup_cells(found, merge_sketches(cells.where(inside)), width, depth, name)
+    first = top_k(found.withColumn("change", F.col("after_cnt") - F.col("before_cnt")), k, "change")
+    # The window sees the K rows of the board only.
+    place = F.row_number().over(Window.orderBy(F.col("change").desc(), "item")).cast("int")
+    return first.select(place.alias("rank"), "item", "before_cnt", "after_cnt", "change")

@@ -15,13 +15,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freqboard.functions.buckets import digest_hex
 from freqboard.functions.ranking import DEFAULT_K, frequency_board
 from freqboard.operators.sketch import DEFAULT_DEPTH, DEFAULT_WIDTH, item_buckets, lookup_cells, with_bucket_array
 
 
-def item_sign(item: Column, row_idx: Column) -> Column:
-    """1 or -1, independent of the item's bucket in that row."""
-    return F.when(F.getbit(F.xxhash64(item, row_idx.cast("int")), F.lit(17)) == 1, 1).otherwise(-1)
+def item_sign(item: Column, row_idx: Column, depth: int = DEFAULT_DEPTH) -> Column:
+    """1 or -1, independent of the item's bucket in that row.
+
+    It is 1 where the item's bucket of two is 0 in sketch row ``row_idx + depth``, a
+    row that holds no cells; of two buckets, the digest's last digit decides.
+    """
+    last_digit = F.substring(digest_hex(item, row_idx + F.lit(depth)), 64, 1)
+    return F.when(last_digit.isin(*"02468ace"), 1).otherwise(-1)
 
 
 def signed_cells(weights: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
@@ -31,14 +37,14 @@ def signed_cells(weights: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DE
     Sketches of the same dimensions are merged by summing cells.
     """
     totals = weights.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum(weight_col).alias("weight"))
-    signed = F.sum(F.col("weight") * item_sign(F.col("item"), F.col("row_idx"))).cast("bigint")
+    signed = F.sum(F.col("weight") * item_sign(F.col("item"), F.col("row_idx"), depth)).cast("bigint")
     return item_buckets(totals, width, depth).groupBy("row_idx", "bucket").agg(signed.alias("cnt")).where("cnt <> 0")
 
 
 def signed_estimates(items: DataFrame, cells: DataFrame, width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """``item, estimate`` for each distinct item; of an even number of rows, the lower middle one counts."""
     def middle(found: list[Column]) -> Column:
-        signed = [cell * item_sign(F.col("item"), F.lit(row)) for row, cell in enumerate(found)]
+        signed = [cell * item_sign(F.col("item"), F.lit(row), depth) for row, cell in enumerate(found)]
         return F.sort_array(F.array(*signed))[(depth - 1) // 2]
 
     distinct = items.select("item").where(F.col("item").isNotNull()).distinct()

@@ -31,7 +31,17 @@ from freqboard.session import materialize
 from freqboard.sources.event_log import ARCHIVE, JSON_SUFFIX, LIVE, decoded_log, read_json_dir, scan_live_log
 from freqboard.sources.ledger import EXACT, SKETCH, consumed_by_any, unconsumed
 from freqboard.sources.snapshots import dense_sketch, load_snapshots, validate_snapshots
-from freqboard.sources.store import CANDIDATES, COMPACTED, CONTENTS, LEDGER, PARTIAL_COUNTS, STAGED, StateStore
+from freqboard.sources.store import (
+    CANDIDATES,
+    COMPACTED,
+    CONTENTS,
+    LEDGER,
+    PARTIAL_COUNTS,
+    REPAIRED,
+    REPAIRED_COUNTS,
+    STAGED,
+    StateStore,
+)
 from freqboard.sources.store import SKETCH as SKETCH_TABLE
 
 DEFAULT_EVENT_TYPE = "view"
@@ -104,15 +114,36 @@ def run_exact_batch(event_files: DataFrame, store: StateStore, base_entries: Dat
     return written.select("item", "cnt")
 
 
+def count_batches(store: StateStore, base_partial_counts: DataFrame | None = None) -> DataFrame:
+    """``source, batch_id, item, cnt``: base rows and the store's own batches that no compaction stands for.
+
+    Repaired batches come as they are after their repair. The list of repairs is
+    read once, so a repair that ends meanwhile shows as a whole or not at all.
+    """
+    keys = ["source", "batch_id"]
+    rows = store.committed(PARTIAL_COUNTS, EXACT).select(F.lit(EXACT).alias("source"), "batch_id", "item", "cnt")
+    if base_partial_counts is not None:
+        rows = rows.unionByName(base_partial_counts.select(F.lit(COUNT_HISTORY).alias("source"), "batch_id", "item", "cnt"))
+    if store.last_committed_batch(REPAIRED) is not None:
+        repairs, attempt = store.commits(REPAIRED), ["consumer", "batch_id", "attempt"]
+        replaced = store.read_all(CONTENTS).join(repairs, attempt, "left_semi").select("source", F.col("id").alias("batch_id"))
+        repaired = store.read_all(REPAIRED_COUNTS).join(repairs, attempt, "left_semi")
+        rows = rows.join(replaced, keys, "left_anti").unionByName(
+            repaired.select("source", F.col("id").alias("batch_id"), "item", "cnt"))
+    version = store.last_committed_batch(COMPACTED)
+    if version is not None:
+        held = store.committed(CONTENTS, COMPACTED).where(F.col("batch_id") == version)
+        rows = rows.join(held.select("source", F.col("id").alias("batch_id")), keys, "left_anti")
+    return rows
+
+
 def stored_partial_counts(store: StateStore, base_partial_counts: DataFrame | None = None) -> DataFrame:
     """``batch_id, item, cnt``: base rows as stored plus the store's committed batches.
 
     Batches that have been compacted come as one, under the largest of their ids.
     """
     version = store.last_committed_batch(COMPACTED)
-    parts = [store.not_compacted(store.committed(PARTIAL_COUNTS, EXACT), EXACT, "batch_id", version)]
-    if base_partial_counts is not None:
-        parts.append(store.not_compacted(base_partial_counts, COUNT_HISTORY, "batch_id", version))
+    parts = [count_batches(store, base_partial_counts)]
     if version is not None:
         held = store.committed(CONTENTS, COMPACTED).where(
             (F.col("batch_id") == version) & F.col("source").isin(EXACT, COUNT_HISTORY))
@@ -190,11 +221,7 @@ def compact(store: StateStore, partial_counts: DataFrame | None = None, snapshot
     before = store.last_committed_batch(COMPACTED)
     version, attempt = next_batch_id(store, COMPACTED), store.new_attempt()
     # What is folded is fixed here: a batch committed while this runs is not in these two tables.
-    counts = store.not_compacted(store.committed(PARTIAL_COUNTS, EXACT), EXACT, "batch_id", before)
-    counts = counts.select(F.lit(EXACT).alias("source"), "batch_id", "item", "cnt")
-    if partial_counts is not None:
-        history = store.not_compacted(partial_counts, COUNT_HISTORY, "batch_id", before)
-        counts = counts.unionByName(history.select(F.lit(COUNT_HISTORY).alias("source"), "batch_id", "item", "cnt"))
+    counts = count_batches(store, partial_counts)
     deltas = store.not_compacted(store.sketch_deltas(width, depth, SKETCH), SKETCH, "batch_id", before)
     cells = deltas.select(F.lit(SKETCH).alias("source"), F.col("batch_id").alias("id"), "row_idx", "bucket", "cnt")
     if snapshots is not None:

@@ -10,7 +10,11 @@ bucket, cnt, width, depth), ``candidates`` (item), ``rejects`` (file_name,
 reason, payload), ``ledger`` (file_name), ``staged`` (a run's frozen input),
 ``contents`` (source, id: what a compaction stands for), ``archived`` (file_name, payload,
 landed_at, by landed_day), ``range_cells`` (block, row_idx, bucket, cnt, width,
-depth) and ``range_items`` (block, item, cnt), both by level.
+depth) and ``range_items`` (block, item, cnt), both by level; ``repaired_counts``
+and ``removed_counts`` (batches of counts as they are after a repair, and the rows
+it took out); ``charts`` and ``revisions`` (daily boards as first published, and
+what changed since); ``scores`` (item, score, held_at, half_life); ``signed_sketch``
+(as ``sketch``, but with signs) and ``heavy_items`` (item, cnt, counters).
 
 Nothing is ever overwritten or deleted. Each write goes to a fresh attempt
 folder, and a run appends its commit row last. Readers keep, for every
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -46,10 +51,19 @@ CONTENTS = "contents"
 ARCHIVED = "archived"
 RANGE_CELLS = "range_cells"
 RANGE_ITEMS = "range_items"
+REPAIRED_COUNTS = "repaired_counts"
+REMOVED_COUNTS = "removed_counts"
+CHARTS = "charts"
+REVISIONS = "revisions"
+SCORES = "scores"
+SIGNED_SKETCH = "signed_sketch"
+HEAVY_ITEMS = "heavy_items"
 COMMITS = "commits"
 
 #: The consumer name under which compactions are stored; their batch ids are versions.
 COMPACTED = "compacted"
+#: The consumer name under which repairs of stored counts are kept.
+REPAIRED = "repaired"
 
 _KEYS = [
     StructField("consumer", StringType()),
@@ -90,8 +104,33 @@ SCHEMAS = {
         StructField("block", LongType()), StructField("item", StringType()), StructField("cnt", LongType()), *_KEYS,
         StructField("level", IntegerType()),
     ]),
+    REPAIRED_COUNTS: StructType([
+        StructField("source", StringType()), StructField("id", LongType()), StructField("item", StringType()),
+        StructField("cnt", LongType()), *_KEYS,
+    ]),
+    REMOVED_COUNTS: StructType([
+        StructField("source", StringType()), StructField("id", LongType()), StructField("item", StringType()),
+        StructField("cnt", LongType()), StructField("copies", LongType()), StructField("replay_of", LongType()), *_KEYS,
+    ]),
+    CHARTS: StructType([
+        StructField("event_day", DateType()), StructField("rank", IntegerType()), StructField("item", StringType()),
+        StructField("cnt", LongType()), StructField("k", IntegerType()), *_KEYS,
+    ]),
+    REVISIONS: StructType([
+        StructField("event_day", DateType()), StructField("item", StringType()), StructField("first_rank", IntegerType()),
+        StructField("final_rank", IntegerType()), StructField("first_cnt", LongType()), StructField("final_cnt", LongType()),
+        *_KEYS,
+    ]),
+    SCORES: StructType([
+        StructField("item", StringType()), StructField("score", DoubleType()), StructField("held_at", LongType()),
+        StructField("half_life", DoubleType()), *_KEYS,
+    ]),
+    HEAVY_ITEMS: StructType([
+        StructField("item", StringType()), StructField("cnt", LongType()), StructField("counters", IntegerType()), *_KEYS,
+    ]),
     COMMITS: StructType([*_KEYS, StructField("committed_at", TimestampType())]),
 }
+SCHEMAS[SIGNED_SKETCH] = SCHEMAS[SKETCH]
 
 
 class StateStore:
